@@ -169,3 +169,69 @@ def publish_report(
 def publish_dir(spark: SparkSession) -> str:
     """A fresh shared folder for published reports."""
     return fresh_path(spark, "report")
+
+
+def backfill_missing_days(
+    spark: SparkSession,
+    element_readings: DataFrame,
+    transport,
+    out_dir: str,
+    base_url: str,
+    max_rounds: int = 3,
+    policy=None,
+    prepare=None,
+) -> DataFrame:
+    """Re-request missing days round after round until all arrive or rounds run out.
+
+    Each round asks, per run, code and reporting group, for the span from its
+    first to its last still-missing day, lands the answers under `out_dir`, and
+    drops the days they deliver.  `prepare`, if given, may add columns to each
+    round's requests for the transport (credentials, routing).  Returns every
+    originally missing day with `deliveredInRound` (NULL if it never arrived)
+    and the delivered `Value`.
+    """
+    from meterflow.operators import runs as run_views
+    from meterflow.sources import http
+
+    policy = policy or http.RetryPolicy()
+    series = ["runId", "propertyCode", "locationName", "EnergyType", "missingDate"]
+    missing = run_views.missing_days(element_readings).checkpoint()
+    remaining = missing
+    found = None
+    for round_no in range(1, max_rounds + 1):
+        if remaining.isEmpty():
+            break
+        requests = remaining.groupBy("runId", "propertyCode", F.col("EnergyType").alias("reportingGroup")).agg(
+            F.min("missingDate").alias("startDate"), F.max("missingDate").alias("endDate")
+        )
+        if prepare is not None:
+            requests = prepare(requests)
+        landed = http.land(
+            http.fetch(http.with_urls(requests, base_url), transport, policy),
+            f"{out_dir}/round={round_no}",
+        )
+        got = (
+            parse.element_readings(landed)
+            .select(
+                "runId", "propertyCode", "locationName", "EnergyType",
+                F.col("recordedDate").alias("missingDate"), "Value",
+            )
+            .dropDuplicates(series)
+        )
+        r = remaining.alias("m")
+        cond = None
+        for c in series:
+            term = F.col(f"m.{c}").eqNullSafe(F.col(f"g.{c}"))
+            cond = term if cond is None else cond & term
+        delivered = (
+            r.join(got.alias("g"), cond, "inner")
+            .select(*[F.col(f"m.{c}").alias(c) for c in series], F.col("g.Value").alias("Value"))
+            .withColumn("deliveredInRound", F.lit(round_no))
+            .checkpoint()
+        )
+        found = delivered if found is None else found.unionByName(delivered)
+        remaining = remaining.alias("m").join(delivered.alias("g"), cond, "left_anti").checkpoint()
+    undelivered = remaining.select(
+        *series, F.lit(None).cast("double").alias("Value"), F.lit(None).cast("int").alias("deliveredInRound")
+    )
+    return undelivered if found is None else found.unionByName(undelivered)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import audit, cleanse, incremental, parse, quality, report, requests, runs
 from meterflow.plans import jobs
-from meterflow.plans.workspace import new_warehouse
+from meterflow.plans.workspace import fresh_path, new_warehouse
+from meterflow.streaming import responses as streams
 from meterflow.schemas import (
     FACT_COLUMNS,
     FACT_KEY,
@@ -324,3 +325,36 @@ def publish_energy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def as_of(value: str) -> dt.date:
     """Parse a YYYY-MM-DD as-of date given on a command line."""
     return dt.date.fromisoformat(value)
+
+
+# ---------------------------------------------------------------- streams
+
+RESPONSES_FILE = "fetch_responses.parquet"
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.response_stream(spark, tables_dir, RESPONSES_FILE)
+
+
+def stream_parse_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_path(spark, "stream-readings")
+    streams.stream_readings(spark, _stream(spark, tables_dir), f"{out}/table", f"{out}/checkpoint")
+    return streams.readings_table(spark, f"{out}/table")
+
+
+def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_path(spark, "stream-rejects")
+    streams.stream_rejects(spark, _stream(spark, tables_dir), f"{out}/table", f"{out}/checkpoint")
+    return streams.rejects_table(spark, f"{out}/table")
+
+
+def stream_hourly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_path(spark, "stream-arrivals")
+    streams.stream_arrivals(spark, _stream(spark, tables_dir), f"{out}/table", f"{out}/checkpoint")
+    return streams.hourly_outcomes(streams.read_output(spark, f"{out}/table", streams.ARRIVALS_SCHEMA))
+
+
+def stream_append_new_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _seeded(spark, tables_dir)
+    streams.stream_new_readings(spark, _stream(spark, tables_dir), wh.fact_table, wh.path("stream-checkpoint"))
+    return tables.read_fact(spark, wh.fact_table).select(*FACT_COLUMNS)
