@@ -36,6 +36,19 @@ BAD_VALUE = "bad_value"
 _REQUEST = ["responseId", "runId", "propertyCode", "reportingGroup", "startDate", "endDate", "fetchedAt"]
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Responses spread over at least as many partitions as the cluster has cores.
+
+    Parsing costs far more per byte than scanning, and a small landed file may
+    be read by only one or two tasks; large inputs already have many splits
+    and are left alone, so no shuffle is added at scale.
+    """
+    target = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < target:
+        return responses.repartition(target)
+    return responses
+
+
 def outcome(status: Column, answer: Column) -> Column:
     """Outcome of a response from its status and its parsed body."""
     return (
@@ -49,10 +62,13 @@ def outcome(status: Column, answer: Column) -> Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Response metadata with its `outcome`; bodies are parsed only for status 200."""
-    answer = F.when(F.col("status") == 200, answer_array(F.col("body")))
-    return responses.select(
+    answered = spread(responses).select(
         "responseId", "runId", "propertyCode", "reportingGroup", "status",
-        outcome(F.col("status"), answer).alias("outcome"),
+        F.when(F.col("status") == 200, answer_array(F.col("body"))).alias("answer"),
+    )
+    return answered.select(
+        "responseId", "runId", "propertyCode", "reportingGroup", "status",
+        outcome(F.col("status"), F.col("answer")).alias("outcome"),
     )
 
 
@@ -93,7 +109,7 @@ def answer_elements(responses: DataFrame) -> DataFrame:
     reading columns and `reason`, which is NULL when the element gives a
     reading and otherwise `bad_date` or `bad_value`.
     """
-    parsed = responses.where(F.col("status") == 200).select(
+    parsed = spread(responses.where(F.col("status") == 200)).select(
         *_REQUEST, F.posexplode(answer_array(F.col("body"))).alias("pos", "element")
     )
     fields = parsed.select(
@@ -158,12 +174,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     response, carrying its `outcome`.  Materialise it once and derive readings,
     rejected responses and rejected records from it without parsing again.
     """
-    answer = F.when(F.col("status") == 200, answer_array(F.col("body")))
-    parsed = responses.select(
+    # The body is parsed once into a column; outcome and elements then read
+    # that column, so no expression re-parses the body per element.
+    answered = spread(responses).select(
+        *_REQUEST, "status", F.when(F.col("status") == 200, answer_array(F.col("body"))).alias("answer")
+    )
+    parsed = answered.select(
         *_REQUEST,
         "status",
-        outcome(F.col("status"), answer).alias("outcome"),
-        F.posexplode_outer(answer).alias("pos", "element"),
+        outcome(F.col("status"), F.col("answer")).alias("outcome"),
+        F.posexplode_outer("answer").alias("pos", "element"),
     )
     fields = parsed.select(
         *_REQUEST,
