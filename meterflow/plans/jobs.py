@@ -131,7 +131,7 @@ def upsert_latest(spark: SparkSession, responses: DataFrame, warehouse: Warehous
     """
     stored = tables.read_fact(spark, warehouse.fact_table)
     merged = incremental.latest_readings(parse.element_readings(responses), stored).checkpoint()
-    tables.overwrite_table(merged, warehouse.fact_table)
+    tables.overwrite_fact(merged, warehouse.fact_table)
     return tables.read_fact(spark, warehouse.fact_table)
 
 

@@ -88,13 +88,17 @@ def _aligned(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def overwrite_table(df: DataFrame, table: str) -> None:
+def overwrite_table(df: DataFrame, table: str, partition_hint: Sequence[str] = ()) -> None:
     """Replace every row of `table` with `df`, keeping the table's definition.
 
     A value the definition rejects (such as a string over its length limit)
-    fails the write; nothing is cut silently.
+    fails the write; nothing is cut silently.  With `partition_hint`, rows are
+    rebalanced on the table's partition columns first (see `append_table`).
     """
-    _aligned(df, table).write.insertInto(quote(table), overwrite=True)
+    out = _aligned(df, table)
+    if partition_hint:
+        out = out.hint("rebalance", *partition_hint)
+    out.write.insertInto(quote(table), overwrite=True)
 
 
 def append_table(df: DataFrame, table: str, partition_hint: Sequence[str] = ()) -> None:
@@ -115,6 +119,11 @@ def append_fact(df: DataFrame, table: str) -> None:
     append_table(df, table, partition_hint=["recordedDate"])
 
 
+def overwrite_fact(df: DataFrame, table: str) -> None:
+    """Replace the date-partitioned fact's rows with `df`."""
+    overwrite_table(df, table, partition_hint=["recordedDate"])
+
+
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
     """The fact in table column order."""
     return spark.table(quote(table)).select(*FACT_COLUMNS)
