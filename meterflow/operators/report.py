@@ -21,7 +21,7 @@ from meterflow.schemas import PROPERTY_COLUMNS, PROPERTY_KEY, READING_COLUMNS
 READING_PART = ["recordedDate", "EnergyType", "Value"]
 REPORT_COLUMNS = PROPERTY_COLUMNS + READING_PART
 
-# Tie-breakers after the day: the contract orders by day only, but extra keys
+# Tie-breakers after the day: the report is ordered by day only, but extra keys
 # let the range partitioner split one busy day across many sort partitions.
 _TIE_BREAK = ["propertyCode", "locationName", "EnergyType"]
 

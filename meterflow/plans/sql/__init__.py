@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Every statement by query name."""
     out = {}
     for entry in resources.files(__name__).iterdir():
