@@ -61,10 +61,16 @@ def seed_fact(spark: SparkSession, stored: DataFrame, warehouse: Warehouse) -> N
     tables.append_fact(stored.select(*FACT_COLUMNS), warehouse.fact_table)
 
 
-def _append_rejects(rejects: DataFrame, table: str, key: list[str]) -> None:
-    """Append rejects whose key the table lacks, so a rerun lands nothing twice."""
+def _append_rejects(rejects: DataFrame, table: str, key: list[str], run_id: int | None = None) -> None:
+    """Append rejects whose key the table lacks, so a rerun lands nothing twice.
+
+    With `run_id`, only that run's partition of the run-partitioned table is read.
+    """
     spark = rejects.sparkSession
-    have = spark.table(tables.quote(table)).select(*key)
+    have = spark.table(tables.quote(table))
+    if run_id is not None:
+        have = have.where(F.col("runId") == F.lit(run_id))
+    have = have.select(*key)
     fresh = rejects.join(have, key, "left_anti").checkpoint()
     tables.append_table(fresh, table)
 
@@ -96,8 +102,10 @@ def ingest_run(
     """
     run = responses.where(F.col("runId") == F.lit(run_id))
     parsed = parse.parse_responses(run).checkpoint()
-    _append_rejects(parse.parsed_rejected_responses(parsed), warehouse.rejected_responses_table, ["responseId"])
-    _append_rejects(parse.parsed_rejected_records(parsed), warehouse.rejected_records_table, ["responseId", "position"])
+    _append_rejects(parse.parsed_rejected_responses(parsed), warehouse.rejected_responses_table, ["responseId"], run_id)
+    _append_rejects(
+        parse.parsed_rejected_records(parsed), warehouse.rejected_records_table, ["responseId", "position"], run_id
+    )
     return append_new(spark, parse.parsed_readings(parsed).select(*READING_COLUMNS), warehouse)
 
 
@@ -116,8 +124,10 @@ def weekly_load(spark: SparkSession, responses: DataFrame, runs: DataFrame, ware
     parsed = parse.parse_responses(responses).checkpoint()
     for run_id in run_order(runs):
         mine = parsed.where(F.col("runId") == F.lit(run_id))
-        _append_rejects(parse.parsed_rejected_responses(mine), warehouse.rejected_responses_table, ["responseId"])
-        _append_rejects(parse.parsed_rejected_records(mine), warehouse.rejected_records_table, ["responseId", "position"])
+        _append_rejects(parse.parsed_rejected_responses(mine), warehouse.rejected_responses_table, ["responseId"], run_id)
+        _append_rejects(
+            parse.parsed_rejected_records(mine), warehouse.rejected_records_table, ["responseId", "position"], run_id
+        )
         append_new(spark, parse.parsed_readings(mine).select(*READING_COLUMNS), warehouse)
     return tables.read_fact(spark, warehouse.fact_table)
 
