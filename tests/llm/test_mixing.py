@@ -13,7 +13,7 @@ def test_sources_meet_their_targets_with_whole_documents(spark):
     rows += [(9000, "a", None, 1), (9001, "b", " \n ", 1), (None, "b", "odd row", 1), (9002, "empty", "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target long")
     mixed = mix_sources(docs, [1, 2, 3]).collect()
-    assert sorted((r.doc_id or -1, r.size) for r in mixed) == sorted((i if i is not None else -1, len((t or "").split(" \t")) if (t or "").strip(" \n") and i is not None and i < 9000 else 2 * (i is None)) for i, _, t, _ in rows)
+    assert sorted((str(r.doc_id), r.size) for r in mixed) == sorted((str(i), len((t or "").split())) for i, _, t, _ in rows)
     size, taken, target = defaultdict(int), defaultdict(int), {}
     for r in mixed:
         size[r.source] += r.size
@@ -27,5 +27,5 @@ def test_sources_meet_their_targets_with_whole_documents(spark):
     assert abs(target["a"] - open_words / 3) < 1e-6 and abs(target["b"] - 2 * open_words / 3) < 1e-6
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
     again = mix_sources(docs.repartition(3), [1, 2, 3]).collect()
-    assert sorted((r.doc_id or -1, r.copies) for r in again) == sorted((r.doc_id or -1, r.copies) for r in mixed)
+    assert sorted((str(r.doc_id), r.copies) for r in again) == sorted((str(r.doc_id), r.copies) for r in mixed)
     assert mix_sources(docs.limit(0), [1, 2, 3]).count() == 0
