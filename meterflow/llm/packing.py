@@ -20,6 +20,9 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 #: Tokens of waiting pieces at which a task packs, and at which it goes on reading.
 POOL_TOKENS, POOL_KEPT = 4_000_000, 500_000
 
+#: Documents whose new words are looked up together.
+ENCODED_TOGETHER = 200
+
 _SCHEMA = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())])
 
 
@@ -127,9 +130,10 @@ def pack_documents(
         encoder = word_encoder(vocabulary)
         packer = SequencePacker(window, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            ids, texts = batch.columns
-            for number, value in zip(ids.to_pylist(), texts):
-                packer.add(number, encoder.encode(value.as_py() or "") + end)
+            for part in (batch.slice(at, ENCODED_TOGETHER) for at in range(0, batch.num_rows, ENCODED_TOGETHER)):
+                numbers, texts = (column.to_pylist() for column in part.columns)
+                for number, ids in zip(numbers, encoder.encode([text or "" for text in texts])):
+                    packer.add(number, ids + end)
                 if packer.waiting > POOL_TOKENS:
                     packer.pack(POOL_KEPT)
                 if len(packer.rows) >= 2_000:

@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import struct
 
+import numpy as np
+
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
 
+#: Marks that end a word and are encoded apart from its letters; the apostrophe is not one.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -24,23 +29,41 @@ class WordEncoder(dict):
 
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: str) -> bytes:
         if word.isascii() and not word.islower() and word != word.lower():
             ids = self[word.lower()]
-        elif word[-1] in ",.!?;:" and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+        elif word[-1] in MARKS and (letters := word.rstrip(MARKS)).isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
         else:
             found = self.tokenizer.encode(word, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
+    def learn(self, words: set[str]) -> None:
+        """Encode the letters of new words in one call and split the ids at word ends."""
+        letters = {w.lower() if w.isascii() else w for word in words if (w := word.rstrip(MARKS)).lower().isalpha()}
+        order = [word for word in letters if word not in self]
+        if not order:
+            return
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(order)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        packed = ids.tobytes()
+        if len(ends) == len(order):  # else the vocabulary's letters differ from Python's, and words are encoded one by one
+            self.update(zip(order, (packed[a:b] for a, b in zip([0, *ends], ends))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; texts that come together share one call for new words."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self[""] = b""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self.learn({word for word in set().union(*split) if word not in self})
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 def word_encoder(path: str) -> WordEncoder:

@@ -9,11 +9,11 @@ from meterflow.llm.mixing import mix_sources
 def test_sources_meet_their_targets_with_whole_documents(spark):
     draw = random.Random(4)
     sizes = {"a": 400, "b": 300, "c": 40, None: 10}
-    rows = [(i, s, " \t".join(["w w"] * draw.randint(1, 30)), 1) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    rows = [(i, s, " \t".join(["w\u00a0w"] * draw.randint(1, 30)), 1) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     rows += [(9000, "a", None, 1), (9001, "b", " \n ", 1), (None, "b", "odd row", 1), (9002, "empty", "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target long")
     mixed = mix_sources(docs, [1, 2, 3]).collect()
-    assert sorted((str(r.doc_id), r.size) for r in mixed) == sorted((str(i), len((t or "").split())) for i, _, t, _ in rows)
+    assert sorted((str(r.doc_id), r.size) for r in mixed) == sorted((str(i), len((t or "").encode().split())) for i, _, t, _ in rows)
     size, taken, target = defaultdict(int), defaultdict(int), {}
     for r in mixed:
         size[r.source] += r.size
