@@ -16,12 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     its root alone.  Nodes without links are not returned.
     """
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
-    before = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
-        if state == before or not state[0]:
+        several = links.groupBy("a").count().where("count > 1").select("a")
+        if several.union(links.join(links.select(F.col("b").alias("a")), "a", "left_semi").select("a")).isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
-        before = state
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()

@@ -23,6 +23,12 @@ BANDS, ROWS = 32, 5
 #: Signature agreement from which a pair is compared exactly; 0.8 less nearly five standard deviations.
 LEAST_AGREEMENT = 0.65
 
+#: Growth, from round to round, of the texts of a bucket that others are compared with.
+NEXT_HUBS = 8
+
+#: Texts whose darts are thrown in the same array operations.
+SIGNED_TOGETHER = 50
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,62 +52,74 @@ class WordHashes(dict):
 _hashes = WordHashes()
 
 
-def weighted_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the text's five-word shingles and how often each occurs.
+def weighted_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's five-word shingles, how often each occurs, and the texts' places.
 
     Words are what white space separates, letters A-Z in lower case.  A shorter text
     is one shingle, and a text without words is the empty shingle.
     """
-    words = (text or "").encode().lower().split()
-    ids = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    size = min(WORDS, len(ids))
-    found = np.full(max(1, len(ids) - size + 1), size, np.uint64)
-    for at in range(size):
-        found = _mix(found * _STEP + ids[at : len(ids) - size + 1 + at])
-    return np.unique(found, return_counts=True)
-
-
-def dart_signature(elements: np.ndarray, weights: np.ndarray, coordinates: int) -> np.ndarray:
-    """The dart that hits each coordinate first, as 16 bits of its hash.
+    found = []
+    for text in texts:
+        words = (text or "").encode().lower().split()
+        ids = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+        size = min(WORDS, len(ids))
+        shingles = np.full(max(1, len(ids) - size + 1), size, np.uint64)
+        for at in range(size):
+            shingles *= _STEP
+            shingles ^= shingles >> np.uint64(29)
+            shingles += ids[at : len(ids) - size + 1 + at]
+        found.append(shingles)
+    owner = np.repeat(np.arange(len(texts)), [len(f) for f in found])
+    every = _mix(np.concatenate(found))
+    order = np.lexsort((every, owner))
+    every, owner = every[order], owner[order]
+    new = np.flatnonzero(np.append(True, (every[1:] != every[:-1]) | (owner[1:] != owner[:-1])))
+    return every[new], np.diff(np.append(new, len(every))), owner[new]
+
+
+def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, coordinates: int) -> np.ndarray:
+    """For each owner's weighted set, the dart that hits each coordinate first, as 16 bits of its hash.
 
     An element of weight w owns a region [0, w), cut into cells of width one.  Darts
     arrive in a cell at hashed times, one per unit of time on average, at a hashed
     place and for a hashed coordinate; those beyond w miss.  The darts depend on the
     element alone, so two weighted sets share a coordinate's first dart as often as
     their weighted Jaccard similarity says.  About k ln k + 2 k darts hit all k
-    coordinates; when one stays empty, time runs on.
+    coordinates; for sets where one stays empty, time runs on.  Owners are numbered
+    from 0, and each has an element of positive weight.
     """
     cells = np.ceil(weights).astype(np.int64)
     element = np.repeat(np.arange(len(elements)), cells)
     number = np.arange(len(element)) - np.repeat(np.cumsum(cells) - cells, cells)
+    start, owner_of = _mix(elements[element] + number.astype(np.uint64) * _STEP), owner[element]
     inside = np.minimum(1.0, weights[element] - number)
-    start = _mix(elements[element] + number.astype(np.uint64) * _STEP)
-    until = (coordinates * math.log(coordinates) + 2 * coordinates) / float(weights.sum())
-    while True:
-        dart, time, room = start, np.zeros(len(start)), inside
-        times, darts = [], []
+    whole = bool((inside >= 1.0).all())
+    until = (coordinates * math.log(coordinates) + 2 * coordinates) / np.bincount(owner, weights)
+    first = np.full((len(until), coordinates), -1, np.int64)
+    alive = np.arange(len(start))
+    while len(alive):
+        dart, time, cell = start[alive], np.zeros(len(alive)), alive
+        times, darts, owners = [], [], []
         while len(dart):
             dart = _mix(dart + _STEP)
             time = time - np.log(((dart >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
-            early = time < until
-            dart, time, room = dart[early], time[early], room[early]
-            hit = room >= 1.0
-            if not hit.all():
-                hit |= (_mix(dart ^ _STEP) >> np.uint64(11)).astype(np.float64) * 2.0**-53 < room
+            early = np.flatnonzero(time < until[owner_of[cell]])
+            dart, time, cell = dart[early], time[early], cell[early]
+            hit = slice(None) if whole else (_mix(dart ^ _STEP) >> np.uint64(11)).astype(np.float64) * 2.0**-53 < inside[cell]
             times.append(time[hit])
             darts.append(dart[hit])
-        order = np.argsort(-np.concatenate(times), kind="stable")
+            owners.append(owner_of[cell[hit]])
+        order = np.argsort(-np.concatenate(times), kind="stable")  # of several darts for a coordinate the last written, earliest one stays
         thrown = _mix(np.concatenate(darts)[order] + np.uint64(1))
-        first = np.full(coordinates, -1, np.int64)
-        first[(thrown % np.uint64(coordinates)).astype(np.int64)] = (thrown >> np.uint64(48)).astype(np.int64)
-        if first.min() >= 0:
-            return first.astype("<u2")
+        first[np.concatenate(owners)[order], (thrown % np.uint64(coordinates)).astype(np.int64)] = (thrown >> np.uint64(48)).astype(np.int64)
         until *= 2
+        alive = np.flatnonzero((first.min(axis=1) < 0)[owner_of])
+    return first.astype("<u2")
 
 
 def similarity(one: str | None, other: str | None) -> float:
     """Weighted Jaccard similarity of two texts' shingles."""
-    (a, many_a), (b, many_b) = weighted_shingles(one), weighted_shingles(other)
+    (a, many_a, _), (b, many_b, _) = weighted_shingles([one]), weighted_shingles([other])
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     shared = int(np.minimum(many_a[in_a], many_b[in_b]).sum())
     return shared / (int(many_a.sum()) + int(many_b.sum()) - shared)
@@ -109,7 +127,11 @@ def similarity(one: str | None, other: str | None) -> float:
 
 @F.arrow_udf(BinaryType())
 def signatures(texts: pa.Array) -> pa.Array:
-    return pa.array([dart_signature(*weighted_shingles(text.as_py()), BANDS * ROWS).tobytes() for text in texts], pa.binary())
+    found: list[bytes] = []
+    for at in range(0, len(texts), SIGNED_TOGETHER):
+        part = texts.slice(at, SIGNED_TOGETHER).to_pylist()
+        found += [row.tobytes() for row in dart_signatures(*weighted_shingles(part), BANDS * ROWS)]
+    return pa.array(found, pa.binary())
 
 
 @F.arrow_udf(DoubleType())
@@ -143,9 +165,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Equal texts are one node from the start.  Texts that share a band of their
     signatures are candidates: in each band's bucket, all are compared with the first
     one, and those found similar are joined.  Only where a bucket still holds texts of
-    different groups are these compared with the second, the next two, the next four
-    texts and so on, so that no link is lost and no group of copies is ever expanded
-    into all its pairs.
+    different groups are these compared with the next 7, the next 56 texts and so on,
+    so that no link is lost and no group of copies is ever expanded into all its pairs.
 
     NULL texts count as empty, and texts without words are copies of each other.  Rows
     with a NULL doc_id belong to groups like others; repeated rows share a group; an
@@ -168,15 +189,15 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("text_id")) - 1
         open_rows = materialize(grouped.join(mixed, "bucket").withColumn("place", place), "open-buckets")
-        hubs = open_rows.where((F.col("place") >= tried) & (F.col("place") < 2 * tried)).select("bucket", F.col("text_id").alias("b"), F.col("root").alias("root_b"), F.col("place").alias("place_b"))
-        pairs = open_rows.join(hubs, "bucket").where("place > place_b and root <> root_b").select(F.col("text_id").alias("a"), "b").distinct()
-        pairs = materialize(pairs, "later-pairs")
         if open_rows.where(F.col("place") > tried).isEmpty():
             break
-        found = verified_links(pairs, signed, texts, least)
-        links = materialize(links.union(found), "near-links")
-        roots = materialize(connected_components(links), "near-groups")
-        tried *= 2
+        hubs = open_rows.where((F.col("place") >= tried) & (F.col("place") < NEXT_HUBS * tried)).select("bucket", F.col("text_id").alias("b"), F.col("root").alias("root_b"), F.col("place").alias("place_b"))
+        pairs = open_rows.join(hubs, "bucket").where("place > place_b and root <> root_b").select(F.col("text_id").alias("a"), "b").distinct()
+        found = materialize(verified_links(pairs, signed, texts, least), "near-links")
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = materialize(connected_components(links), "near-groups")
+        tried *= NEXT_HUBS
     placed = rows.join(roots, rows.text_id == roots.node, "left").select("doc_id", F.coalesce("root", "text_id").alias("group_id"))
     classes = placed.groupBy("group_id").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(classes, "group_id").select("doc_id", "class_id", "group_id", "class_size")
