@@ -117,12 +117,16 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray
     return first.astype("<u2")
 
 
+def set_similarity(a: np.ndarray, many_a: np.ndarray, b: np.ndarray, many_b: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two sorted sets with their counts."""
+    at = np.searchsorted(b, a).clip(max=len(b) - 1)
+    shared = int(np.minimum(many_a, many_b[at])[b[at] == a].sum())
+    return shared / (int(many_a.sum()) + int(many_b.sum()) - shared)
+
+
 def similarity(one: str | None, other: str | None) -> float:
     """Weighted Jaccard similarity of two texts' shingles."""
-    (a, many_a, _), (b, many_b, _) = weighted_shingles([one]), weighted_shingles([other])
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = int(np.minimum(many_a[in_a], many_b[in_b]).sum())
-    return shared / (int(many_a.sum()) + int(many_b.sum()) - shared)
+    return set_similarity(*weighted_shingles([one])[:2], *weighted_shingles([other])[:2])
 
 
 @F.arrow_udf(BinaryType())
@@ -142,18 +146,17 @@ def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
 
 @F.arrow_udf(DoubleType())
 def exact_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
-    return pa.array([similarity(a.as_py(), b.as_py()) for a, b in zip(one, other)], pa.float64())
+    pairs = list(zip(one.to_pylist(), other.to_pylist()))
+    shingles = {text: weighted_shingles([text])[:2] for text in {text for pair in pairs for text in pair}}
+    return pa.array([set_similarity(*shingles[a], *shingles[b]) for a, b in pairs], pa.float64())
 
 
-def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of text ids whose texts are at least `least` similar."""
-    side = lambda df, column, node: df.select(F.col("text_id").alias(node), F.col(column).alias(f"{column}_{node}"))
-    close = pairs.join(side(signed, "signature", "a"), "a").join(side(signed, "signature", "b"), "b")
-    close = materialize(close.where(agreement("signature_a", "signature_b") >= min(LEAST_AGREEMENT, least)).select("a", "b"), "close-pairs")
-    wanted = close.select(F.col("a").alias("text_id")).union(close.select("b")).distinct()
-    needed = materialize(texts.join(wanted, "text_id").groupBy("text_id").agg(F.any_value("text").alias("text")), "compared-texts")
-    compared = close.join(side(needed, "text", "a"), "a").join(side(needed, "text", "b"), "b")
-    return compared.where(exact_similarity("text_a", "text_b") >= least).select("a", "b")
+    side = lambda column, node: texts.select(F.col("text_id").alias(node), F.col(column).alias(f"{column}_{node}"))
+    close = pairs.join(side("signature", "a"), "a").join(side("signature", "b"), "b")
+    close = close.where(agreement("signature_a", "signature_b") >= min(LEAST_AGREEMENT, least)).select("a", "b")
+    return close.join(side("text", "a"), "a").join(side("text", "b"), "b").where(exact_similarity("text_a", "text_b") >= least).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -173,27 +176,34 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     empty table gives no rows; other columns are ignored.
     """
     content = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select(F.xxhash64(content).alias("text_id"), content.alias("text"))
     rows = materialize(docs.select("doc_id", F.xxhash64(content).alias("text_id"), signatures(content).alias("signature")), "signatures")
     signed = materialize(rows.groupBy("text_id").agg(F.any_value("signature").alias("signature")), "signed-texts")
     bands = signed.select("text_id", F.posexplode(F.array(*(F.substring("signature", 2 * ROWS * i + 1, 2 * ROWS) for i in range(BANDS)))).alias("band", "part"))
     bands = bands.select("text_id", F.xxhash64("band", "part").alias("bucket"))
     first = bands.groupBy("bucket").agg(F.min("text_id").alias("b"), F.count("*").alias("texts")).where("texts > 1")
     shared = materialize(bands.join(first.select("bucket", "b"), "bucket"), "shared-buckets")
+    # The texts that share a bucket are set apart once; the join is the same at every size.
+    wanted = shared.select("text_id").distinct()
+    texts = docs.select(F.xxhash64(content).alias("text_id"), content.alias("text")).join(wanted.hint("merge"), "text_id")
+    texts = texts.groupBy("text_id").agg(F.any_value("text").alias("text")).join(signed.hint("merge"), "text_id")
+    texts = materialize(texts, "compared-texts")
     pairs = shared.where("text_id <> b").select(F.col("text_id").alias("a"), "b").distinct()
-    links = materialize(verified_links(pairs, signed, texts, least), "near-links")
+    links = materialize(verified_links(pairs, texts, least), "near-links")
     roots = materialize(connected_components(links), "near-groups")
     tried = 1
     while True:
         grouped = shared.join(roots, shared.text_id == roots.node, "left").select("bucket", "text_id", F.coalesce("root", "text_id").alias("root"))
-        mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
+        sizes = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+        mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).root.alias("main"), F.count("*").alias("groups")).where("groups > 1")
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("text_id")) - 1
-        open_rows = materialize(grouped.join(mixed, "bucket").withColumn("place", place), "open-buckets")
-        if open_rows.where(F.col("place") > tried).isEmpty():
+        open_rows = materialize(grouped.join(mixed.drop("groups"), "bucket").withColumn("place", place), "open-buckets")
+        if open_rows.where(F.col("place") >= tried).isEmpty():
             break
-        hubs = open_rows.where((F.col("place") >= tried) & (F.col("place") < NEXT_HUBS * tried)).select("bucket", F.col("text_id").alias("b"), F.col("root").alias("root_b"), F.col("place").alias("place_b"))
-        pairs = open_rows.join(hubs, "bucket").where("place > place_b and root <> root_b").select(F.col("text_id").alias("a"), "b").distinct()
-        found = materialize(verified_links(pairs, signed, texts, least), "near-links")
+        # Texts outside a bucket's largest group look for a partner; those in it are found by them.
+        hubs = open_rows.where((F.col("place") >= tried) & (F.col("place") < NEXT_HUBS * tried)).select("bucket", F.col("text_id").alias("hub"), F.col("root").alias("hub_root"))
+        pairs = open_rows.where("root <> main").join(hubs, "bucket").where("root <> hub_root")
+        pairs = pairs.select(F.greatest("text_id", "hub").alias("a"), F.least("text_id", "hub").alias("b")).distinct()
+        found = materialize(verified_links(pairs, texts, least), "near-links")
         if not found.isEmpty():
             links = links.union(found)
             roots = materialize(connected_components(links), "near-groups")
