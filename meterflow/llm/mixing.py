@@ -96,6 +96,16 @@ def mix_sources(docs: DataFrame, weights: list[int], max_repeats: int = 3, seed:
     )
 
 
+def repeat_documents(docs: DataFrame, weights: list[int], max_repeats: int = 3, seed: int = 0) -> DataFrame:
+    """The mix itself: each row of `docs` as often as `mix_sources` takes it.
+
+    Rows that share a doc_id are taken alike.
+    """
+    copies = mix_sources(docs, weights, max_repeats, seed).groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_taken_id")
+    taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_taken_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+
+
 def mixed_documents(spark, sf_dir: str) -> DataFrame:
     """All documents with the words that a mix of sources weighted 1, 2, 3 takes of each."""
     return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"), [1, 2, 3]).select("doc_id", "size", "source_size", "target", "taken")

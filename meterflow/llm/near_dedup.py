@@ -162,8 +162,8 @@ def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFram
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents whose texts are linked by a similarity of at least `least`.
 
-    Returns doc_id, class_id (the smallest doc_id of the group), group_id (a number
-    of the group), and class_size, one row per row of `docs`.
+    Returns doc_id, text_id (a hash of the text), class_id (the smallest doc_id of the
+    group), group_id (a number of the group), and class_size, one row per row of `docs`.
 
     Equal texts are one node from the start.  Texts that share a band of their
     signatures are candidates: in each band's bucket, all are compared with the first
@@ -208,9 +208,21 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
             links = links.union(found)
             roots = materialize(connected_components(links), "near-groups")
         tried *= NEXT_HUBS
-    placed = rows.join(roots, rows.text_id == roots.node, "left").select("doc_id", F.coalesce("root", "text_id").alias("group_id"))
+    placed = rows.join(roots, rows.text_id == roots.node, "left").select("doc_id", "text_id", F.coalesce("root", "text_id").alias("group_id"))
     classes = placed.groupBy("group_id").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return placed.join(classes, "group_id").select("doc_id", "class_id", "group_id", "class_size")
+    return placed.join(classes, "group_id").select("doc_id", "text_id", "class_id", "group_id", "class_size")
+
+
+def keep_one_of_each_group(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """The rows of `docs` with the smallest doc_id of each near-duplicate group, one row per group.
+
+    A group without any doc_id keeps one of its rows.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
+    kept = near_duplicates(docs, least).groupBy("group_id").agg(first).select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_id").alias("_text_id"))
+    hashed = docs.withColumn("_text_id", F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    found = hashed.join(kept.withColumnRenamed("_text_id", "_kept_text"), F.col("_text_id").eqNullSafe(F.col("_kept_text")) & F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    return found.dropDuplicates(["_text_id", "doc_id"]).select(*docs.columns)
 
 
 def document_classes(spark, sf_dir: str) -> DataFrame:
