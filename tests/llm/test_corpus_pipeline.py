@@ -8,12 +8,12 @@ import corpus_pipeline
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     draw = random.Random(8)
     text = lambda: " ".join(f"word{draw.randint(0, 400)}" for _ in range(80))
-    good = [text() for _ in range(60)]
+    good = [text() for _ in range(160)]
     rows = [(i, t, "en", f"s{i % 3}", len(t), "x") for i, t in enumerate(good)]
-    rows += [(100, good[0], "en", "s0", 1, None), (101, good[1] + " end", None, "s1", None, None), (None, text(), "en", None, 600, None), (None, text(), "en", None, 600, None)]
-    rows += [(200 + i, text() + " dreadfulword", "en", "s1", 600, "") for i in range(40)] + [(300, None, "en", "s2", 0, ""), (301, "# " * 50, "en", "s2", 100, "")]
+    rows += [(170, good[0], "en", "s0", 1, None), (171, good[1] + " end", None, "s1", None, None), (None, text(), "en", None, 600, None), (None, text(), "en", None, 600, None)]
+    rows += [(200 + i, text() + " dreadful vile nasty awful rotten", "en", "s1", 600, "") for i in range(90)] + [(300, None, "en", "s2", 0, ""), (301, "# " * 50, "en", "s2", 100, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, rules string")
-    labels = spark.createDataFrame([(i, 1, int(i >= 200)) for i in [*range(50), *range(200, 235)]] + [(None, 1, 1), (5000, None, 0)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(i, 1, int(i >= 200)) for i in [*range(130), *range(200, 280)]] + [(None, 1, 1), (5000, None, 0)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     kept, expected = {}, docs.count()
     for number, (name, stage) in enumerate(corpus_pipeline.STAGES):
@@ -22,9 +22,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         kept[name] = sorted((r.doc_id for r in docs.select("doc_id").collect()), key=lambda i: -1 if i is None else i)
         if name != "packing":
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "rules"]
-    clean = [None, None, *range(60), 100, 101]
-    assert kept["quality rules"] == [*clean, *range(200, 240)]
+    clean = [None, None, *range(160), 170, 171]
+    assert kept["quality rules"] == [*clean, *range(200, 290)]
     assert kept["quality classifier"] == clean
-    assert kept["near-duplicates"] == [None, None, *range(60)]
+    assert kept["near-duplicates"] == [None, None, *range(160)]
     assert set(kept["source mix"]) <= set(kept["near-duplicates"]) and len(kept["source mix"]) > 40
     assert set(kept["packing"]) == set(kept["source mix"])
