@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from meterflow.schemas import FACT_KEY, READING_COLUMNS
 
-# Distinct incoming rows up to this count are broadcast to the fact scan.
-BROADCAST_ROWS = 1_000_000
-
 
 class ConflictingReadingsError(ValueError):
     """One batch holds different readings for the same key."""
@@ -46,12 +43,11 @@ def stored_candidates(
     stored: DataFrame,
     incoming: DataFrame,
     columns: Sequence[str],
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Stored rows that equal some incoming row on `columns` (NULL equal to NULL).
 
-    `incoming` should be materialised: its row count and date range are read to
-    prune the fact to the incoming days and to decide whether to broadcast it.
+    `incoming` should be materialised: its date range is read to prune
+    the fact to the incoming days.
     """
     stats = incoming.agg(
         F.count(F.lit(1)).alias("n"),
@@ -66,8 +62,6 @@ def stored_candidates(
     if stats["nulls"]:
         in_range = in_range | day.isNull()
     probe = incoming.select(*columns).distinct()
-    if stats["n"] <= broadcast_rows:
-        probe = F.broadcast(probe)
     return (
         stored.where(in_range)
         .alias("s")
@@ -79,7 +73,6 @@ def new_rows(
     incoming: DataFrame,
     stored: DataFrame,
     keys: Sequence[str] | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Distinct incoming readings the stored fact does not hold yet.
 
@@ -91,7 +84,7 @@ def new_rows(
     """
     inc = distinct_readings(incoming).checkpoint()
     match_on = list(keys) if keys else list(READING_COLUMNS)
-    cand = stored_candidates(stored.select(*READING_COLUMNS), inc, match_on, broadcast_rows)
+    cand = stored_candidates(stored.select(*READING_COLUMNS), inc, match_on)
     out = inc.alias("i").join(cand.alias("s"), _null_safe("i", "s", match_on), "left_anti")
     if keys:
         out = out.checkpoint()

@@ -8,7 +8,6 @@ the shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,18 +321,14 @@ def publish_energy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.by_day(spark.read.parquet(out.report).select(*report.REPORT_COLUMNS))
 
 
-def as_of(value: str) -> dt.date:
-    """Parse a YYYY-MM-DD as-of date given on a command line."""
-    return dt.date.fromisoformat(value)
-
-
 # ---------------------------------------------------------------- streams
 
-RESPONSES_FILE = "fetch_responses.parquet"
+# As a pattern, the name matches the table whether it is one file or a folder of part files.
+RESPONSES_TABLE = "fetch_responses.parque[t]"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.response_stream(spark, tables_dir, RESPONSES_FILE)
+    return streams.response_stream(spark, f"{tables_dir}/{RESPONSES_TABLE}", "*.parquet")
 
 
 def stream_parse_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
