@@ -21,7 +21,7 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 POOL_TOKENS, POOL_KEPT = 4_000_000, 500_000
 
 #: Documents whose new words are looked up together.
-ENCODED_TOGETHER = 200
+ENCODED_TOGETHER = 1_000
 
 _SCHEMA = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())])
 

@@ -8,7 +8,7 @@ import struct
 import numpy as np
 
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
 
 #: Marks that end a word and are encoded apart from its letters; the apostrophe is not one.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
