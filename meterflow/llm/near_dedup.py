@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.storage import materialize
@@ -23,8 +23,8 @@ BANDS, ROWS = 32, 5
 #: Signature agreement from which a pair is compared exactly; 0.8 less nearly five standard deviations.
 LEAST_AGREEMENT = 0.65
 
-#: Growth, from round to round, of the texts of a bucket that others are compared with.
-NEXT_HUBS = 8
+#: Texts of a bucket that all others are compared with; the rest of larger buckets meet by rare shingles.
+HUBS = 8
 
 #: Texts whose darts are thrown in the same array operations.
 SIGNED_TOGETHER = 50
@@ -151,6 +151,18 @@ def exact_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array([set_similarity(*shingles[a], *shingles[b]) for a, b in pairs], pa.float64())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def numbered_shingles(texts: pa.Array) -> pa.Array:
+    """Each text's shingles, repeated ones told apart by their number, so that weighted sets become plain ones."""
+    found = []
+    for text in texts.to_pylist():
+        shingles, weights, _ = weighted_shingles([text])
+        number = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+        found.append((np.repeat(shingles, weights) + number.astype(np.uint64) * _STEP).view(np.int64))
+    ends = np.cumsum([0, *map(len, found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found) if found else [], pa.int64()))
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of text ids whose texts are at least `least` similar."""
     side = lambda column, node: texts.select(F.col("text_id").alias(node), F.col(column).alias(f"{column}_{node}"))
@@ -159,6 +171,34 @@ def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFram
     return close.join(side("text", "a"), "a").join(side("text", "b"), "b").where(exact_similarity("text_a", "text_b") >= least).select("a", "b")
 
 
+def outsiders(keyed: DataFrame, key: str) -> DataFrame:
+    """The rows of `keyed` outside their key's largest group (`root`): of two texts of a key in different groups, one is here."""
+    sizes = keyed.groupBy(key, "root").agg(F.count("*").alias("n"))
+    main = sizes.groupBy(key).agg(F.max(F.struct("n", "root")).root.alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    return keyed.join(main.select(key, "main"), key).where("root <> main").drop("main")
+
+
+def rare_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts in different groups that may be at least `least` similar, found by their rare shingles.
+
+    `texts` has text_id, text and root.  With every text's shingles in one order, the
+    rarest first, two similar texts share one within the first 1 - `least` of both, and
+    what follows the first shared one is long enough for the overlap that they need.  So
+    no similar pair is missed, while texts that share only a common passage do not meet.
+    """
+    shingles = materialize(texts.select("text_id", "root", F.explode(numbered_shingles("text")).alias("shingle")), "shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    own = Window.partitionBy("text_id")
+    place = F.row_number().over(own.orderBy("texts", "shingle")) - 1
+    placed = shingles.join(counts, "shingle").select("text_id", "root", "shingle", "texts", place.alias("place"), F.count("*").over(own).alias("size"))
+    rare = placed.where((F.col("place") <= (1 - least) * F.col("size") + 1e-6) & (F.col("texts") > 1))
+    rare = materialize(rare.select("shingle", "text_id", "root", "size", (F.col("size") - F.col("place")).alias("rest")), "rare-shingles")
+    one, other = outsiders(rare, "shingle").alias("one"), rare.alias("other")
+    enough = F.least("one.rest", "other.rest") * (1 + least) >= least * (F.col("one.size") + F.col("other.size")) - 1e-6
+    met = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.root") != F.col("other.root")) & enough)
+    return met.select(F.greatest("one.text_id", "other.text_id").alias("a"), F.least("one.text_id", "other.text_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents whose texts are linked by a similarity of at least `least`.
 
@@ -166,10 +206,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     group), group_id (a number of the group), and class_size, one row per row of `docs`.
 
     Equal texts are one node from the start.  Texts that share a band of their
-    signatures are candidates: in each band's bucket, all are compared with the first
-    one, and those found similar are joined.  Only where a bucket still holds texts of
-    different groups are these compared with the next 7, the next 56 texts and so on,
-    so that no link is lost and no group of copies is ever expanded into all its pairs.
+    signatures are candidates: in each band's bucket, all are compared with the text that
+    meets most others, and those found similar are joined.  Where a bucket still holds
+    texts of different groups, those outside its largest group are compared with the next
+    7 texts, and in larger buckets with all texts that share rare shingles with them, so
+    that no link is lost and no group of copies is ever expanded into all its pairs.
 
     NULL texts count as empty, and texts without words are copies of each other.  Rows
     with a NULL doc_id belong to groups like others; repeated rows share a group; an
@@ -180,35 +221,34 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     signed = materialize(rows.groupBy("text_id").agg(F.any_value("signature").alias("signature")), "signed-texts")
     bands = signed.select("text_id", F.posexplode(F.array(*(F.substring("signature", 2 * ROWS * i + 1, 2 * ROWS) for i in range(BANDS)))).alias("band", "part"))
     bands = bands.select("text_id", F.xxhash64("band", "part").alias("bucket"))
-    first = bands.groupBy("bucket").agg(F.min("text_id").alias("b"), F.count("*").alias("texts")).where("texts > 1")
-    shared = materialize(bands.join(first.select("bucket", "b"), "bucket"), "shared-buckets")
+    several = bands.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = materialize(bands.join(several, "bucket"), "shared-buckets")
+    met = materialize(shared.groupBy("text_id").agg(F.sum("texts").alias("met")), "met-texts")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "text_id"))
+    hubs = materialize(shared.join(met, "text_id").select("bucket", F.col("text_id").alias("hub"), place.alias("place")).where(F.col("place") <= HUBS), "hubs")
     # The texts that share a bucket are set apart once; the join is the same at every size.
-    wanted = shared.select("text_id").distinct()
-    texts = docs.select(F.xxhash64(content).alias("text_id"), content.alias("text")).join(wanted.hint("merge"), "text_id")
+    texts = docs.select(F.xxhash64(content).alias("text_id"), content.alias("text")).join(met.select("text_id").hint("merge"), "text_id")
     texts = texts.groupBy("text_id").agg(F.any_value("text").alias("text")).join(signed.hint("merge"), "text_id")
     texts = materialize(texts, "compared-texts")
-    pairs = shared.where("text_id <> b").select(F.col("text_id").alias("a"), "b").distinct()
-    links = materialize(verified_links(pairs, texts, least), "near-links")
+
+    def pair(one: str, other: str) -> list:
+        return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
+
+    def grouped(nodes: DataFrame, node: str, root: str) -> DataFrame:
+        return nodes.join(roots, nodes[node] == roots.node, "left").select(*nodes.columns, F.coalesce("root", node).alias(root))
+
+    links = materialize(verified_links(shared.join(hubs.where("place = 1"), "bucket").where("text_id <> hub").select(*pair("text_id", "hub")).distinct(), texts, least), "near-links")
+    roots = materialize(connected_components(links), "near-groups")
+    apart = outsiders(grouped(shared, "text_id", "root"), "bucket")
+    pairs = apart.join(grouped(hubs.where("place > 1"), "hub", "hub_root"), "bucket").where("root <> hub_root").select(*pair("text_id", "hub")).distinct()
+    links = links.union(materialize(verified_links(pairs, texts, least), "near-links"))
+    roots = materialize(connected_components(links), "near-groups")
+    large = grouped(shared.where(F.col("texts") > HUBS), "text_id", "root")
+    mixed = large.join(outsiders(large, "bucket").select("bucket").distinct(), "bucket", "left_semi").select("text_id").distinct()
+    pairs = rare_pairs(grouped(texts.join(mixed, "text_id").select("text_id", "text"), "text_id", "root"), least)
+    links = links.union(materialize(verified_links(pairs, texts, least), "near-links"))
     roots = materialize(connected_components(links), "near-groups")
-    tried = 1
-    while True:
-        grouped = shared.join(roots, shared.text_id == roots.node, "left").select("bucket", "text_id", F.coalesce("root", "text_id").alias("root"))
-        sizes = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-        mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).root.alias("main"), F.count("*").alias("groups")).where("groups > 1")
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("text_id")) - 1
-        open_rows = materialize(grouped.join(mixed.drop("groups"), "bucket").withColumn("place", place), "open-buckets")
-        if open_rows.where(F.col("place") >= tried).isEmpty():
-            break
-        # Texts outside a bucket's largest group look for a partner; those in it are found by them.
-        hubs = open_rows.where((F.col("place") >= tried) & (F.col("place") < NEXT_HUBS * tried)).select("bucket", F.col("text_id").alias("hub"), F.col("root").alias("hub_root"))
-        pairs = open_rows.where("root <> main").join(hubs, "bucket").where("root <> hub_root")
-        pairs = pairs.select(F.greatest("text_id", "hub").alias("a"), F.least("text_id", "hub").alias("b")).distinct()
-        found = materialize(verified_links(pairs, texts, least), "near-links")
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = materialize(connected_components(links), "near-groups")
-        tried *= NEXT_HUBS
-    placed = rows.join(roots, rows.text_id == roots.node, "left").select("doc_id", "text_id", F.coalesce("root", "text_id").alias("group_id"))
+    placed = grouped(rows.select("doc_id", "text_id"), "text_id", "group_id")
     classes = placed.groupBy("group_id").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(classes, "group_id").select("doc_id", "text_id", "class_id", "group_id", "class_size")
 
