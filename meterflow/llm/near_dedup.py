@@ -237,17 +237,20 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     def grouped(nodes: DataFrame, node: str, root: str) -> DataFrame:
         return nodes.join(roots, nodes[node] == roots.node, "left").select(*nodes.columns, F.coalesce("root", node).alias(root))
 
-    links = materialize(verified_links(shared.join(hubs.where("place = 1"), "bucket").where("text_id <> hub").select(*pair("text_id", "hub")).distinct(), texts, least), "near-links")
-    roots = materialize(connected_components(links), "near-groups")
+    def joined(groups: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        links = materialize(verified_links(pairs, texts, least), "near-links")
+        known = links if groups is None else links.union(groups.select("node", "root"))
+        return materialize(connected_components(known), "near-groups")
+
+    pairs = shared.join(hubs.where("place = 1"), "bucket").where("text_id <> hub").select(*pair("text_id", "hub")).distinct()
+    roots = joined(None, pairs)
     apart = outsiders(grouped(shared, "text_id", "root"), "bucket")
     pairs = apart.join(grouped(hubs.where("place > 1"), "hub", "hub_root"), "bucket").where("root <> hub_root").select(*pair("text_id", "hub")).distinct()
-    links = links.union(materialize(verified_links(pairs, texts, least), "near-links"))
-    roots = materialize(connected_components(links), "near-groups")
+    roots = joined(roots, pairs)
     large = grouped(shared.where(F.col("texts") > HUBS), "text_id", "root")
     mixed = large.join(outsiders(large, "bucket").select("bucket").distinct(), "bucket", "left_semi").select("text_id").distinct()
     pairs = rare_pairs(grouped(texts.join(mixed, "text_id").select("text_id", "text"), "text_id", "root"), least)
-    links = links.union(materialize(verified_links(pairs, texts, least), "near-links"))
-    roots = materialize(connected_components(links), "near-groups")
+    roots = joined(roots, pairs)
     placed = grouped(rows.select("doc_id", "text_id"), "text_id", "group_id")
     classes = placed.groupBy("group_id").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(classes, "group_id").select("doc_id", "text_id", "class_id", "group_id", "class_size")
