@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,10 +65,19 @@ def reading_value(value: Column, scale: int = 2) -> Column:
 def answer_array(body: Column) -> Column:
     """The answer body as an array of VARIANT elements.
 
-    NULL unless the body is valid JSON whose top level is an array, so HTML,
-    other text and JSON objects are told apart from `[]`.
+    NULL unless the whole body is one JSON array, so HTML, other text and JSON
+    objects are told apart from `[]`.  Each element is a VARIANT of its own, so only an
+    element, not the body, must stay within a VARIANT's size.  If an object repeats a
+    key, that element alone becomes NULL.
     """
-    return F.try_parse_json(body).try_cast("array<variant>")
+    # A second array behind the body shows whether the body ended with its own bracket.
+    closed = F.concat(F.lit("["), body, F.lit(',["end"]]'))
+
+    def elements(kind: str) -> Column:
+        parsed = F.array(F.from_json(closed, f"array<array<{kind}>>"))
+        return F.transform(parsed, lambda p: F.when(F.size(p) == 2, p[0]))[0]
+
+    return F.coalesce(elements("variant"), F.transform(elements("string"), F.try_parse_json))
 
 
 def element_fields(element: Column) -> Column:
@@ -83,10 +94,6 @@ def form_encode(value: Column) -> Column:
     return F.url_encode(value)
 
 
-def null_safe_equal(left, right, columns: Sequence[str]) -> Column:
-    """Join condition comparing `columns` of two frames with NULL equal to NULL."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def null_safe_equal(left: str, right: str, columns: Sequence[str]) -> Column:
+    """Join condition comparing `columns` of two aliased frames with NULL equal to NULL."""
+    return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns))

@@ -84,3 +84,21 @@ def oversize_values(
         .select(*PROPERTY_COLUMNS, "check.columnName", "check.length")
         .where(F.col("length") > limit)
     )
+
+
+def property_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Properties (code and location) that a new register adds, removes or renames, with their names before and after."""
+    both = before.withColumn("isNew", F.lit(False)).unionByName(after.withColumn("isNew", F.lit(True)))
+    old, new, name = ~F.col("isNew"), F.col("isNew"), F.col("propertyName")
+    grouped = both.groupBy("propertyCode", "locationName").agg(
+        F.bool_or(old).alias("was"),
+        F.bool_or(new).alias("is"),
+        F.array_sort(F.collect_set(F.when(old, name))).alias("oldNames"),
+        F.array_sort(F.collect_set(F.when(new, name))).alias("newNames"),
+        (F.bool_or(old & name.isNull()) != F.bool_or(new & name.isNull())).alias("nullChanged"),
+    )
+    renamed = (F.col("oldNames") != F.col("newNames")) | F.col("nullChanged")
+    change = F.when(~F.col("was"), "added").when(~F.col("is"), "removed").when(renamed, "renamed")
+    return grouped.withColumn("change", change).where("change IS NOT NULL").select(
+        "propertyCode", "locationName", "change", "oldNames", "newNames"
+    )

@@ -8,17 +8,18 @@ the fact lacks are new, so stored values win over revisions.
 
 The fact is large and one run's readings are small, so the stored side is never
 shuffled whole: it is cut to the incoming date range (partition pruning on the
-date-partitioned fact) and semi-joined with the distinct incoming rows, which
-are broadcast when their counted size allows it.
+date-partitioned fact) and semi-joined with the distinct incoming rows; Spark
+chooses the join by their size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions import null_safe_equal
 from meterflow.schemas import FACT_KEY, READING_COLUMNS
 
 
@@ -26,14 +27,6 @@ class ConflictingReadingsError(ValueError):
     """One batch holds different readings for the same key."""
 
 
-def _null_safe(left: str, right: str, columns: Sequence[str]) -> Column:
-    cond = None
-    for c in columns:
-        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Each distinct reading once (five columns, NULL equal to NULL)."""
     return readings.select(*READING_COLUMNS).distinct()
@@ -65,7 +58,7 @@ def stored_candidates(
     return (
         stored.where(in_range)
         .alias("s")
-        .join(probe.alias("i"), _null_safe("s", "i", columns), "left_semi")
+        .join(probe.alias("i"), null_safe_equal("s", "i", columns), "left_semi")
     )
 
 
@@ -85,7 +78,7 @@ def new_rows(
     inc = distinct_readings(incoming).checkpoint()
     match_on = list(keys) if keys else list(READING_COLUMNS)
     cand = stored_candidates(stored.select(*READING_COLUMNS), inc, match_on)
-    out = inc.alias("i").join(cand.alias("s"), _null_safe("i", "s", match_on), "left_anti")
+    out = inc.alias("i").join(cand.alias("s"), null_safe_equal("i", "s", match_on), "left_anti")
     if keys:
         out = out.checkpoint()
         clash = out.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()

@@ -2,9 +2,9 @@
 
 A landed response row holds the request (code, reporting group, window), the
 HTTP outcome and the raw body.  A 200 body is normally a JSON array with one
-object per location and day.  Bodies are parsed once into Spark's VARIANT
-type, which keeps JSON types exact, so a text value, a null value and a number
-are told apart and one bad element costs only itself.  Failed or unreadable
+object per location and day.  Each element is parsed into Spark's VARIANT type,
+which keeps JSON types exact, so a text value, a null value and a number are
+told apart and one bad element costs only itself.  Failed or unreadable
 responses give no readings and are listed as rejects instead.
 """
 
@@ -36,17 +36,25 @@ BAD_VALUE = "bad_value"
 _REQUEST = ["responseId", "runId", "propertyCode", "reportingGroup", "startDate", "endDate", "fetchedAt"]
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Responses spread over at least as many partitions as the cluster has cores.
+def reading_elements(body: Column) -> Column:
+    """The elements of an answer body as readings, each with the `reason` why it gives none (NULL if it does).
 
-    Parsing costs far more per byte than scanning, and a small landed file may
-    be read by only one or two tasks; large inputs already have many splits
-    and are left alone, so no shuffle is added at scale.
+    Readings are built inside the array, so a later filter on them never parses the
+    body again.  NULL unless the body is a JSON array.
     """
-    target = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < target:
-        return responses.repartition(target)
-    return responses
+
+    def reading(e: Column) -> Column:
+        day = reading_date(e.timestamp)
+        reason = F.when(day.isNull(), F.lit(BAD_DATE)).when(~value_is_readable(e.value), F.lit(BAD_VALUE))
+        return F.struct(
+            e.locationName.alias("locationName"),
+            day.alias("recordedDate"),
+            e.reportingGroup.alias("EnergyType"),
+            reading_value(e.value).alias("Value"),
+            reason.alias("reason"),
+        )
+
+    return F.transform(F.transform(answer_array(body), element_fields), reading)
 
 
 def outcome(status: Column, answer: Column) -> Column:
@@ -62,7 +70,7 @@ def outcome(status: Column, answer: Column) -> Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Response metadata with its `outcome`; bodies are parsed only for status 200."""
-    answered = spread(responses).select(
+    answered = responses.select(
         "responseId", "runId", "propertyCode", "reportingGroup", "status",
         F.when(F.col("status") == 200, answer_array(F.col("body"))).alias("answer"),
     )
@@ -109,27 +117,10 @@ def answer_elements(responses: DataFrame) -> DataFrame:
     reading columns and `reason`, which is NULL when the element gives a
     reading and otherwise `bad_date` or `bad_value`.
     """
-    parsed = spread(responses.where(F.col("status") == 200)).select(
-        *_REQUEST, F.posexplode(answer_array(F.col("body"))).alias("pos", "element")
-    )
-    fields = parsed.select(
-        *_REQUEST,
-        (F.col("pos") + 1).cast("int").alias("position"),
-        element_fields(F.col("element")).alias("e"),
-    )
-    day = reading_date(F.col("e.timestamp"))
-    reason = F.when(day.isNull(), F.lit(BAD_DATE)).when(
-        ~value_is_readable(F.col("e.value")), F.lit(BAD_VALUE)
-    )
-    return fields.select(
-        *_REQUEST,
-        "position",
-        F.col("e.locationName").alias("locationName"),
-        day.alias("recordedDate"),
-        F.col("e.reportingGroup").alias("EnergyType"),
-        reading_value(F.col("e.value")).alias("Value"),
-        reason.alias("reason"),
+    parsed = responses.where(F.col("status") == 200).select(
+        *_REQUEST, F.posexplode(reading_elements(F.col("body"))).alias("pos", "e")
     )
+    return parsed.select(*_REQUEST, (F.col("pos") + 1).cast("int").alias("position"), "e.*")
 
 
 def element_readings(responses: DataFrame) -> DataFrame:
@@ -161,7 +152,7 @@ def rejected_records(responses: DataFrame) -> DataFrame:
     return (
         answer_elements(responses)
         .where(F.col("reason").isNotNull())
-        .select(*REJECTED_RECORD_COLUMNS)
+        .select(*REJECTED_RECORD_COLUMNS, "runId")
         .dropDuplicates(["responseId", "position"])
     )
 
@@ -176,37 +167,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     # The body is parsed once into a column; outcome and elements then read
     # that column, so no expression re-parses the body per element.
-    answered = spread(responses).select(
-        *_REQUEST, "status", F.when(F.col("status") == 200, answer_array(F.col("body"))).alias("answer")
+    answered = responses.select(
+        *_REQUEST, "status", F.when(F.col("status") == 200, reading_elements(F.col("body"))).alias("answer")
     )
     parsed = answered.select(
         *_REQUEST,
         "status",
         outcome(F.col("status"), F.col("answer")).alias("outcome"),
-        F.posexplode_outer("answer").alias("pos", "element"),
-    )
-    fields = parsed.select(
-        *_REQUEST,
-        "status",
-        "outcome",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        element_fields(F.col("element")).alias("e"),
-    )
-    day = reading_date(F.col("e.timestamp"))
-    reason = F.when(F.col("position").isNull(), F.lit(None).cast("string")).when(
-        day.isNull(), F.lit(BAD_DATE)
-    ).when(~value_is_readable(F.col("e.value")), F.lit(BAD_VALUE))
-    return fields.select(
-        *_REQUEST,
-        "status",
-        "outcome",
-        "position",
-        F.col("e.locationName").alias("locationName"),
-        day.alias("recordedDate"),
-        F.col("e.reportingGroup").alias("EnergyType"),
-        reading_value(F.col("e.value")).alias("Value"),
-        reason.alias("reason"),
+        F.posexplode_outer("answer").alias("pos", "e"),
     )
+    return parsed.select(*_REQUEST, "status", "outcome", (F.col("pos") + 1).cast("int").alias("position"), "e.*")
 
 
 def parsed_readings(parsed: DataFrame) -> DataFrame:

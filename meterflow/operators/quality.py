@@ -119,3 +119,12 @@ def widened_value_matches(incoming: DataFrame, fact: DataFrame) -> DataFrame:
     )
     joined = inc.join(stored, FACT_KEY + ["storedValue"], "inner")
     return joined.select(*FACT_KEY, "storedValue", "incomingValue").distinct()
+
+
+def repaired_readings(stored: DataFrame) -> DataFrame:
+    """The fact with values rounded to two places, half away from zero, and each row once.
+
+    Values that older loads kept as 32-bit floats so become what the service sent.
+    Repairing the result again changes nothing.
+    """
+    return stored.withColumn("Value", F.round("Value", 2)).select(*READING_COLUMNS).distinct()

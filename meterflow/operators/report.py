@@ -11,8 +11,10 @@ distinct keys, which partial aggregation shrinks before any shuffle.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,3 +132,36 @@ def measure_view(report: DataFrame, measure: str) -> DataFrame:
         "propertyCode", "locationName", "recordedDate", F.col("Value").alias(measure)
     )
     return by_day(view, ["propertyCode", "locationName"])
+
+
+def monthly_use(stored: DataFrame) -> DataFrame:
+    """Energy use per series and calendar month, each day counted once, with the days read and missing.
+
+    Copies and revisions of a day count as its greatest value.  A month without any
+    value has NULL use, and readings without a day are left out.
+    """
+    series = ["propertyCode", "locationName", "EnergyType"]
+    days = stored.where(F.col("recordedDate").isNotNull()).groupBy(*series, "recordedDate").agg(F.max("Value").alias("Value"))
+    months = days.groupBy(*series, F.trunc("recordedDate", "month").alias("month")).agg(
+        F.sum("Value").alias("energyUse"), F.count("Value").alias("daysRead")
+    )
+    return months.withColumn("daysMissing", F.day(F.last_day("month")) - F.col("daysRead"))
+
+
+def spelling_matches(stored: DataFrame, cleansed: DataFrame) -> DataFrame:
+    """Stored locations that no property has, beside the property locations of the same code that are spelled alike.
+
+    Names are alike if they agree in composed Unicode form and lower case, without
+    spaces at the ends.
+    """
+
+    @F.pandas_udf("string")
+    def plain_name(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: unicodedata.normalize("NFC", name).lower().strip(" "), na_action="ignore")
+
+    pair = ["propertyCode", "locationName"]
+    registered = cleansed.select(*pair).dropna().distinct()
+    unknown = stored.dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("readings")).join(registered, pair, "left_anti")
+    left = unknown.select("propertyCode", F.col("locationName").alias("storedLocation"), "readings", plain_name("locationName").alias("plain"))
+    right = registered.select("propertyCode", F.col("locationName").alias("registeredLocation"), plain_name("locationName").alias("plain"))
+    return left.join(right, ["propertyCode", "plain"]).select("propertyCode", "storedLocation", "registeredLocation", "readings")

@@ -9,15 +9,18 @@ depends on the table it is writing and survives executor loss.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import audit, cleanse, incremental, parse, report
+from meterflow.functions import null_safe_equal
+from meterflow.operators import audit, cleanse, incremental, parse, quality, report
 from meterflow.plans.workspace import Warehouse, fresh_path
-from meterflow.schemas import FACT_COLUMNS, PROPERTY_COLUMNS, PROPERTY_VALUE_LIMIT, READING_COLUMNS
-from meterflow.sources import tables
+from meterflow.schemas import FACT_COLUMNS, FACT_KEY, PROPERTY_COLUMNS, PROPERTY_VALUE_LIMIT, READING_COLUMNS
+from meterflow.sources import register, tables
+from meterflow.sources.tables import RESPONSE_DDL
 
 log = logging.getLogger(__name__)
 
@@ -61,17 +64,17 @@ def seed_fact(spark: SparkSession, stored: DataFrame, warehouse: Warehouse) -> N
     tables.append_fact(stored.select(*FACT_COLUMNS), warehouse.fact_table)
 
 
-def _append_rejects(rejects: DataFrame, table: str, key: list[str], run_id: int | None = None) -> None:
-    """Append rejects whose key the table lacks, so a rerun lands nothing twice.
+def _append_missing(rows: DataFrame, table: str, key: list[str], run_id: int | None = None) -> None:
+    """Append rows whose key the table lacks, so a rerun lands nothing twice.
 
     With `run_id`, only that run's partition of the run-partitioned table is read.
     """
-    spark = rejects.sparkSession
+    spark = rows.sparkSession
     have = spark.table(tables.quote(table))
     if run_id is not None:
         have = have.where(F.col("runId") == F.lit(run_id))
     have = have.select(*key)
-    fresh = rejects.join(have, key, "left_anti").checkpoint()
+    fresh = rows.join(have, key, "left_anti").checkpoint()
     tables.append_table(fresh, table)
 
 
@@ -102,8 +105,8 @@ def ingest_run(
     """
     run = responses.where(F.col("runId") == F.lit(run_id))
     parsed = parse.parse_responses(run).checkpoint()
-    _append_rejects(parse.parsed_rejected_responses(parsed), warehouse.rejected_responses_table, ["responseId"], run_id)
-    _append_rejects(
+    _append_missing(parse.parsed_rejected_responses(parsed), warehouse.rejected_responses_table, ["responseId"], run_id)
+    _append_missing(
         parse.parsed_rejected_records(parsed), warehouse.rejected_records_table, ["responseId", "position"], run_id
     )
     return append_new(spark, parse.parsed_readings(parsed).select(*READING_COLUMNS), warehouse)
@@ -117,21 +120,74 @@ def run_order(runs: DataFrame) -> list[int]:
 def weekly_load(spark: SparkSession, responses: DataFrame, runs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replay every landed run in start order onto the fact; return the final fact.
 
-    Bodies of all runs are parsed once into a checkpoint; each run then lands
-    its rejects and appends its new readings.  Every step appends only rows the
+    Bodies of all runs are parsed once into a staging table partitioned by run, of
+    which each run reads its own part, lands its rejects and appends its new readings.
+    The staging table is dropped when all runs are loaded.  Every step appends only rows the
     table lacks, so a second replay adds nothing.
     """
-    parsed = parse.parse_responses(responses).checkpoint()
+    staging = tables.quote(f"{warehouse.database}.parsed_{uuid.uuid4().hex[:12]}")
+    parse.parse_responses(responses).write.partitionBy("runId").saveAsTable(staging)
+    parsed = spark.table(staging)
     for run_id in run_order(runs):
         mine = parsed.where(F.col("runId") == F.lit(run_id))
-        _append_rejects(parse.parsed_rejected_responses(mine), warehouse.rejected_responses_table, ["responseId"], run_id)
-        _append_rejects(
+        _append_missing(parse.parsed_rejected_responses(mine), warehouse.rejected_responses_table, ["responseId"], run_id)
+        _append_missing(
             parse.parsed_rejected_records(mine), warehouse.rejected_records_table, ["responseId", "position"], run_id
         )
         append_new(spark, parse.parsed_readings(mine).select(*READING_COLUMNS), warehouse)
+    spark.sql(f"DROP TABLE {staging}")
     return tables.read_fact(spark, warehouse.fact_table)
 
 
+def resume_runs(spark: SparkSession, answers: DataFrame, resuming: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Land the `answers` to stopped runs' open requests, append their new readings and record the `resuming` runs.
+
+    `resuming` has the load runs' columns; each row's resumesRunId names the stopped
+    run.  Returns the appended rows.  A rerun lands, appends and records nothing.
+    """
+    landed = answers.dropDuplicates(["responseId"])
+    tables.create_table(spark, warehouse.landed_table, RESPONSE_DDL, ["runId"])
+    _append_missing(landed, warehouse.landed_table, ["responseId"])
+    new = append_new(spark, parse.readings(landed), warehouse)
+    _append_missing(resuming, warehouse.load_runs_table, ["runId"])
+    return new
+
+
+def backfill_fact(spark: SparkSession, answers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append the days that `answers` to re-requests bring and the fact lacks; return them with their round.
+
+    A day delivered in one `round` is not asked for again, so the earliest round that
+    has it counts, and within it the last answer.  A rerun appends nothing.
+    """
+    got = parse.element_readings(answers.withColumn("runId", F.col("round").cast("bigint")))
+    latest = F.struct(-F.col("runId"), "responseId", "position")
+    days = got.groupBy(*FACT_KEY).agg(F.max_by(F.struct("Value", F.col("runId").cast("int").alias("round")), latest).alias("found"))
+    stored = tables.read_fact(spark, warehouse.fact_table)
+    lacking = days.alias("d").join(stored.alias("s"), null_safe_equal("d", "s", FACT_KEY), "left_anti")
+    new = lacking.select(*FACT_KEY, "found.*").checkpoint()
+    tables.append_fact(new, warehouse.fact_table)
+    return new.select(*FACT_COLUMNS, "round")
+
+
+def repair_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Replace the fact with its repaired rows; return the fact."""
+    tables.overwrite_fact(quality.repaired_readings(tables.read_fact(spark, warehouse.fact_table)).checkpoint(), warehouse.fact_table)
+    return tables.read_fact(spark, warehouse.fact_table)
+
+
+def read_delivery(spark: SparkSession, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Rows of the delivered register files; unreadable files go to a table of their own."""
+    register.unreadable_files(files).write.mode("append").saveAsTable(tables.quote(f"{warehouse.database}.unreadable_files"))
+    return register.delivered_rows(files)
+
+
+def refresh_register(spark: SparkSession, files: DataFrame, before: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the property table with a new delivery and return what changed against the register `before`."""
+    delivered = read_delivery(spark, files, warehouse).drop("fileId")
+    after = load_property_register(spark, delivered, warehouse).table
+    return audit.property_changes(cleanse.cleanse_register(before), after)
+
+
 def upsert_latest(spark: SparkSession, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge every landed reading into the fact so that the latest answer wins per key.
 
@@ -228,13 +284,9 @@ def backfill_missing_days(
             )
             .dropDuplicates(series)
         )
-        r = remaining.alias("m")
-        cond = None
-        for c in series:
-            term = F.col(f"m.{c}").eqNullSafe(F.col(f"g.{c}"))
-            cond = term if cond is None else cond & term
+        cond = null_safe_equal("m", "g", series)
         delivered = (
-            r.join(got.alias("g"), cond, "inner")
+            remaining.alias("m").join(got.alias("g"), cond, "inner")
             .select(*[F.col(f"m.{c}").alias(c) for c in series], F.col("g.Value").alias("Value"))
             .withColumn("deliveredInRound", F.lit(round_no))
             .checkpoint()

@@ -119,6 +119,17 @@ def overwrite_property_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(tables.quote(wh.property_table)).select(*PROPERTY_COLUMNS)
 
 
+def property_register_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the register's next delivery, as its files hold them."""
+    return jobs.read_delivery(spark, tables.read_parquet_table(spark, tables_dir, "register_files"), new_warehouse(spark))
+
+
+def refresh_property_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the next delivery and list the properties it adds, removes or renames."""
+    files = tables.read_parquet_table(spark, tables_dir, "register_files")
+    return jobs.refresh_register(spark, files, register(spark, tables_dir), new_warehouse(spark))
+
+
 # ---------------------------------------------------------------- requests
 
 
@@ -140,6 +151,18 @@ def restart_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.stopped_run_backlog(codes, load_runs(spark, tables_dir), fetch_responses(spark, tables_dir))
 
 
+def resume_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the open requests of stopped runs and append their new readings.
+
+    What the resuming runs landed stands for the service's answers.
+    """
+    resuming = load_runs(spark, tables_dir).where("resumesRunId IS NOT NULL")
+    owed = restart_stopped_run(spark, tables_dir).select(F.col("runId").alias("resumesRunId"), "propertyCode", "reportingGroup")
+    answers = fetch_responses(spark, tables_dir).join(resuming.select("runId", "resumesRunId"), "runId")
+    answers = answers.join(owed, ["resumesRunId", "propertyCode", "reportingGroup"], "left_semi").select(*RESPONSE_COLUMNS)
+    return jobs.resume_runs(spark, answers, resuming, _seeded(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- responses
 
 
@@ -163,11 +186,7 @@ def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = new_warehouse(spark)
-    records = parse.answer_elements(fetch_responses(spark, tables_dir)).where(F.col("reason").isNotNull())
-    tables.append_table(
-        records.select("responseId", "position", "reason", "runId").dropDuplicates(["responseId", "position"]),
-        wh.rejected_records_table,
-    )
+    tables.append_table(parse.rejected_records(fetch_responses(spark, tables_dir)), wh.rejected_records_table)
     return spark.table(tables.quote(wh.rejected_records_table)).select("responseId", "position", "reason")
 
 
@@ -236,9 +255,32 @@ def widened_value_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.widened_value_matches(incoming, stored_energy(spark, tables_dir))
 
 
+def backfill_energy_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the days that recorded answers to re-requests bring and all loads missed."""
+    wh = _seeded(spark, tables_dir)
+    jobs.append_new(spark, parse.readings(fetch_responses(spark, tables_dir)), wh)
+    return jobs.backfill_fact(spark, tables.read_parquet_table(spark, tables_dir, "backfill_responses"), wh)
+
+
+def reading_gaps_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.reading_gaps(parse.element_readings(fetch_responses(spark, tables_dir)), stored_energy(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- stored fact
 
 
+def repair_energy_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.repair_fact(spark, _seeded(spark, tables_dir))
+
+
+def monthly_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.monthly_use(stored_energy(spark, tables_dir))
+
+
+def match_location_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.spelling_matches(stored_energy(spark, tables_dir), cleansed_register(spark, tables_dir))
+
+
 def read_stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_energy(spark, tables_dir)
 

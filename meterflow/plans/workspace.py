@@ -61,6 +61,10 @@ class Warehouse:
     def load_runs_table(self) -> str:
         return f"{self.database}.load_runs"
 
+    @property
+    def landed_table(self) -> str:
+        return f"{self.database}.landed_responses"
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterflow.functions import answer_array
 from meterflow.schemas import REGISTER_SCHEMA
 
 
@@ -27,3 +29,20 @@ def read_register_json(spark: SparkSession, paths: str | Sequence[str]) -> DataF
         .select(*REGISTER_SCHEMA.names)
     )
 
+
+def _objects(content: Column) -> Column:
+    """The elements of a file's JSON array, or its only value; NULL if the text is not one complete document."""
+    alone = F.transform(F.array(answer_array(F.concat(F.lit("["), content, F.lit("]")))), lambda a: F.when(F.size(a) == 1, a))[0]
+    return F.coalesce(answer_array(content), alone)
+
+
+def delivered_rows(files: DataFrame) -> DataFrame:
+    """fileId and the register columns of every object in `files`, whose `content` is a file's text."""
+    found = files.select("fileId", F.explode(_objects(F.col("content"))).alias("element"))
+    found = found.select("fileId", F.col("element").try_cast(REGISTER_SCHEMA).alias("row"))
+    return found.where("row IS NOT NULL").select("fileId", "row.*")
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The files whose text is missing, broken off or otherwise not one JSON document."""
+    return files.where(_objects(F.col("content")).isNull())

@@ -13,11 +13,12 @@ days it brings.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.schemas import FACT_COLUMNS, PROPERTY_COLUMNS, PROPERTY_VALUE_LIMIT, RESPONSE_COLUMNS
+from meterflow.schemas import FACT_COLUMNS, PROPERTY_COLUMNS, PROPERTY_VALUE_LIMIT, RESPONSE_SCHEMA
 
 PROPERTY_DDL = ", ".join(f"{c} STRING" for c in PROPERTY_COLUMNS)
 
@@ -31,6 +32,7 @@ REJECTED_RESPONSES_DDL = (
 )
 REJECTED_RECORDS_DDL = "responseId BIGINT, position INT, reason STRING, runId BIGINT"
 QUARANTINE_DDL = "locationName STRING, propertyCode STRING, propertyName STRING, reason STRING"
+RESPONSE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RESPONSE_SCHEMA)
 LOAD_RUNS_DDL = (
     "runId BIGINT, asOf DATE, lookbackDays INT, groups ARRAY<STRING>, startedAt TIMESTAMP, "
     "endedAt TIMESTAMP, state STRING, resumesRunId BIGINT"
@@ -92,13 +94,24 @@ def overwrite_table(df: DataFrame, table: str, partition_hint: Sequence[str] = (
     """Replace every row of `table` with `df`, keeping the table's definition.
 
     A value the definition rejects (such as a string over its length limit)
-    fails the write; nothing is cut silently.  With `partition_hint`, rows are
+    fails the write; nothing is cut silently.  All rows are first written to a
+    staging table of the same definition, so a write that fails leaves the old
+    rows as they were.  With `partition_hint`, rows are
     rebalanced on the table's partition columns first (see `append_table`).
     """
     out = _aligned(df, table)
     if partition_hint:
         out = out.hint("rebalance", *partition_hint)
-    out.write.insertInto(quote(table), overwrite=True)
+    spark, staging = df.sparkSession, f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {quote(staging)} LIKE {quote(table)}")
+    try:
+        out.write.insertInto(quote(staging))
+        staged = spark.table(quote(staging))
+        if partition_hint:
+            staged = staged.hint("rebalance", *partition_hint)
+        staged.write.insertInto(quote(table), overwrite=True)
+    finally:
+        spark.sql(f"DROP TABLE {quote(staging)}")
 
 
 def append_table(df: DataFrame, table: str, partition_hint: Sequence[str] = ()) -> None:
@@ -132,8 +145,3 @@ def read_fact(spark: SparkSession, table: str) -> DataFrame:
 def read_parquet_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     """A table stored as `<directory>/<name>.parquet`."""
     return spark.read.parquet(f"{directory.rstrip('/')}/{name}.parquet")
-
-
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed responses in their stored column order."""
-    return spark.read.parquet(path).select(*RESPONSE_COLUMNS)

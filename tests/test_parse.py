@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from meterflow.operators import parse
 from meterflow.schemas import RESPONSE_SCHEMA
 
@@ -81,3 +83,35 @@ def test_single_pass_parse_agrees_with_separate_views(spark):
     assert a == b
     c = parse.parsed_readings(parsed).dropDuplicates(["responseId", "position"]).count()
     assert c == parse.parse_readings(responses).count()
+
+
+def _one_body(spark, body):
+    row = (1, 1, "P2", "Heat", dt.date(2024, 1, 1), dt.date(2024, 1, 2), 1, dt.datetime(2024, 1, 3), 200, body, None)
+    responses = spark.createDataFrame([row], RESPONSE_SCHEMA)
+    readings = [(str(r.recordedDate), r.Value) for r in parse.parse_readings(responses).collect()]
+    records = sorted((r.position, r.reason) for r in parse.rejected_records(responses).collect())
+    return readings, records, [r.reason for r in parse.rejected_responses(responses).collect()]
+
+
+def test_text_after_the_closing_bracket_spoils_the_body(spark):
+    good = '{"timestamp": "2024-01-01", "value": 1}'
+    for rest in ["x", "]", ", 3", "[]"]:
+        assert _one_body(spark, f"[{good}]{rest}") == ([], [], ["not_json_array"])
+    assert _one_body(spark, f" [{good}] \n") == ([("2024-01-01", 1.0)], [], [])
+
+
+def test_json_inside_a_string_is_no_reading(spark):
+    assert _one_body(spark, r'["{\"timestamp\": \"2024-01-01\", \"value\": 1}"]') == ([], [(1, "bad_date")], [])
+
+
+def test_repeated_key_costs_only_its_element(spark):
+    body = '[{"timestamp": "2024-01-01", "value": 1, "value": 2}, {"timestamp": "2024-01-02", "value": 3}]'
+    assert _one_body(spark, body) == ([("2024-01-02", 3.0)], [(1, "bad_date")], [])
+
+
+def test_body_larger_than_one_variant(spark):
+    element = '{"timestamp": "2024-01-01", "value": 1, "note": "' + "x" * 1_000_000 + '"}'
+    row = (1, 1, "P2", "Heat", dt.date(2024, 1, 1), dt.date(2024, 1, 2), 1, dt.datetime(2024, 1, 3), 200, element, None)
+    responses = spark.createDataFrame([row], RESPONSE_SCHEMA)
+    long = responses.withColumn("body", F.concat(F.lit("["), F.repeat(F.concat("body", F.lit(",")), 299), "body", F.lit("]")))
+    assert parse.parse_readings(long).count() == 300
