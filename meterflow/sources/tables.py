@@ -90,28 +90,21 @@ def _aligned(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def overwrite_table(df: DataFrame, table: str, partition_hint: Sequence[str] = ()) -> None:
+def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace every row of `table` with `df`, keeping the table's definition.
 
     A value the definition rejects (such as a string over its length limit)
     fails the write; nothing is cut silently.  All rows are first written to a
-    staging table of the same definition, so a write that fails leaves the old
-    rows as they were.  With `partition_hint`, rows are
-    rebalanced on the table's partition columns first (see `append_table`).
+    staging table of the same definition, so a write that such a value or an
+    error in `df` stops leaves the old rows as they were.
     """
-    out = _aligned(df, table)
-    if partition_hint:
-        out = out.hint("rebalance", *partition_hint)
-    spark, staging = df.sparkSession, f"{table}_staging_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {quote(staging)} LIKE {quote(table)}")
+    spark, staging = df.sparkSession, quote(f"{table}_staging_{uuid.uuid4().hex[:12]}")
+    spark.sql(f"CREATE TABLE {staging} LIKE {quote(table)}")
     try:
-        out.write.insertInto(quote(staging))
-        staged = spark.table(quote(staging))
-        if partition_hint:
-            staged = staged.hint("rebalance", *partition_hint)
-        staged.write.insertInto(quote(table), overwrite=True)
+        _aligned(df, table).write.insertInto(staging)
+        spark.table(staging).write.insertInto(quote(table), overwrite=True)
     finally:
-        spark.sql(f"DROP TABLE {quote(staging)}")
+        spark.sql(f"DROP TABLE {staging}")
 
 
 def append_table(df: DataFrame, table: str, partition_hint: Sequence[str] = ()) -> None:
@@ -133,8 +126,12 @@ def append_fact(df: DataFrame, table: str) -> None:
 
 
 def overwrite_fact(df: DataFrame, table: str) -> None:
-    """Replace the date-partitioned fact's rows with `df`."""
-    overwrite_table(df, table, partition_hint=["recordedDate"])
+    """Replace the date-partitioned fact's rows with `df`.
+
+    `df` must be materialised, for instance by a checkpoint: no error in computing it
+    can then stop the write after the old rows have gone.
+    """
+    _aligned(df, table).hint("rebalance", "recordedDate").write.insertInto(quote(table), overwrite=True)
 
 
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
