@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 #: Words in a window; a window found again in its text marks all its words as repeated.
 WINDOW = 5
 
-_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
+_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "dup_line_chars"]
 _TYPE = StructType([StructField(name, LongType()) for name in _MEASURES])
 
 
@@ -38,6 +40,11 @@ def repeated_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(covered[:-1])))
 
 
+def repeated_line_chars(lines: list[bytes]) -> int:
+    """Characters, without white space, in lines that repeat an earlier one."""
+    return sum((times - 1) * len(b"".join(line.split()).decode()) for line, times in Counter(lines).items() if times > 1)
+
+
 def measure(text: str | None) -> tuple[int, ...]:
     """The measures of one text, in the order of the result's fields."""
     data = (text or "").encode()
@@ -45,7 +52,7 @@ def measure(text: str | None) -> tuple[int, ...]:
     lines = [line for line in data.split(b"\n") if line and not line.isspace()]
     letters = len(text or "") - (len(data) - len(data.translate(None, b" \t\n\v\f\r")))
     symbols = len(data) - len(data.translate(None, b"#*$%&|<>"))
-    return len(words), letters, symbols, len(lines) - len(set(lines)), repeated_words(words), len(lines)
+    return len(words), letters, symbols, len(lines) - len(set(lines)), repeated_words(words), len(lines), repeated_line_chars(lines)
 
 
 @F.arrow_udf(_TYPE)
@@ -82,9 +89,10 @@ def apply_quality_rules(
 
     A document fails the basic rules with under 10 words or over 20% of its words in
     repeated windows, and the others with more than `max_symbols` symbols per word or
-    over `max_duplicate_lines` of its lines repeated.  Failures are counted by host,
-    and a document is kept if it fails nothing and its host's shrunk failure rate is
-    at most `max_host_rate`.
+    over `max_duplicate_lines` of its characters in repeated lines, so that a short line
+    found twice does not count against a long text of few lines.  Failures are counted by
+    host, and a document is kept if it fails nothing and its host's shrunk failure rate
+    is at most `max_host_rate`.
 
     The text is measured twice, so that nothing but counts per host is shuffled.
     NULL texts count as empty and fail; rows with a NULL host form one host; repeated
@@ -92,7 +100,7 @@ def apply_quality_rules(
     """
     m = lambda name: F.col(f"rules.{name}")
     base = (m("n_words") < 10) | (100 * m("n_repeat_words") > 20 * m("n_words"))
-    other = (m("n_symbols") > max_symbols * m("n_words")) | (m("n_dup_lines") > max_duplicate_lines * m("n_lines"))
+    other = (m("n_symbols") > max_symbols * m("n_words")) | (m("dup_line_chars") > max_duplicate_lines * m("word_chars"))
     key = F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit(""))
     measured = docs.withColumn("rules", measures(F.col(text).cast("string"))).withColumn(
         "rules", F.struct("rules.*", base.alias("base_failed"), (base | other).alias("failed"), key.alias("host"))
@@ -106,5 +114,5 @@ def apply_quality_rules(
 def judged_documents(spark, sf_dir: str) -> DataFrame:
     """All documents with their measures and the verdict of the quality rules."""
     return apply_quality_rules(spark.read.parquet(f"{sf_dir}/documents.parquet")).select(
-        "doc_id", *(f"rules.{name}" for name in [*_MEASURES[:5], "base_failed", "kept", "n_lines", "host_rate"])
+        "doc_id", *(f"rules.{name}" for name in [*_MEASURES[:5], "base_failed", "kept", "n_lines", "host_rate", "dup_line_chars"])
     )

@@ -20,8 +20,8 @@ def test_repeated_words_equal_a_search_of_all_windows():
 
 
 def test_measures_of_one_text():
-    assert measure("é# a\u00a0b\n  \nx y\nx y\nx y ") == (8, 11, 1, 1, 0, 4)
-    assert measure(None) == measure("") == (0, 0, 0, 0, 0, 0)
+    assert measure("é# a\u00a0b\n  \nx y\nx y\nx y ") == (8, 11, 1, 1, 0, 4, 2)
+    assert measure(None) == measure("") == (0, 0, 0, 0, 0, 0, 0)
 
 
 def test_host_of_failing_documents_is_rejected_and_small_hosts_are_spared(spark):
@@ -33,3 +33,12 @@ def test_host_of_failing_documents_is_rejected_and_small_hosts_are_spared(spark)
     assert len(kept) == len(rows)
     assert {i for i, _, k in kept if k} == {901, *range(200, 500)}
     assert apply_quality_rules(docs.limit(0)).count() == 0
+
+
+def test_repeated_lines_weigh_by_the_text_they_hold(spark):
+    prose = " ".join(f"word{i}" for i in range(100))
+    short_line_twice = f"Read more\n{prose}\nRead more"
+    mostly_one_line = "\n".join(f"{'long' * 9} line\n{i}a {i}b" for i in range(9))
+    rows = [(1, short_line_twice), (2, mostly_one_line), *((i, f"{prose} {i}") for i in range(3, 40))]
+    docs = spark.createDataFrame([(i, "blog", text) for i, text in rows], "doc_id long, source string, text string")
+    assert {r.doc_id for r in apply_quality_rules(docs).where("not rules.kept").collect()} == {2}
