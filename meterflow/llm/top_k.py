@@ -10,48 +10,50 @@ from pyspark.sql import functions as F
 #: Vectors that one task searches, and queries that it answers at once.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 2_000
 
+#: Queries that read the lists together.
+GROUP_QUERIES = 256
+
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's k best of `vectors`, other than itself, ties to the smaller id.
 
     Every dimension has its list of vectors in order of value.  The lists are read
-    from the end that suits the query's sign, to a common depth that grows; the values
-    at that depth bound the score of every vector not seen yet.  A query is done when
-    this bound is below its kth score, and the last depth is the whole lists.
+    from the ends that suit the queries' signs, to a common depth that doubles; the
+    values at that depth bound the score of every vector not seen yet.  A query is done
+    when this bound is below its kth score, or when all vectors have been seen.  What
+    one query of a group reads is scored for the whole group, each vector once.
+
+    The column `seen` says how many vectors had been scored when the query was done.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order].astype(np.float64)
     lists = np.argsort(-vectors, axis=0, kind="stable")
     ordered = np.take_along_axis(vectors, lists, axis=0)
-    up, down = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
-    n, depth, waiting, results = len(ids), max(1, len(ids) // (8 * vectors.shape[1])), np.arange(len(queries)), []
-    while len(waiting):
-        whole = depth * vectors.shape[1] >= n
-        bound = np.full(len(waiting), -np.inf) if whole else up[waiting] @ ordered[depth] + down[waiting] @ ordered[n - 1 - depth]
-        left = []
-        for start in range(0, len(waiting), 256):
-            part = waiting[start : start + 256]
-            if whole:
-                scores = (up[part] + down[part]) @ vectors.T
-            for i, query in enumerate(part):
-                if whole:
-                    seen, score = None, scores[i]
-                else:
-                    ends = np.where(queries[query] >= 0, lists[:depth], lists[n - depth :])
-                    seen = np.unique(ends)
-                    score = vectors[seen] @ (up[query] + down[query])
-                other = (ids if seen is None else ids[seen]) != query_ids[query]
-                score = np.where(other, score, -np.inf)
-                kth = np.partition(score, -k)[-k] if len(score) > k else -np.inf
-                if not whole and kth <= bound[start + i]:
-                    left.append(query)
-                    continue
-                best = np.flatnonzero((score >= kth) & other)
+    n, results = len(ids), []
+    for start in range(0, len(queries), GROUP_QUERIES):
+        names, group = query_ids[start : start + GROUP_QUERIES], queries[start : start + GROUP_QUERIES].astype(np.float64)
+        up, down = np.maximum(group, 0), np.minimum(group, 0)
+        scores, top = np.full((len(group), n), -np.inf), np.full((len(group), k), -np.inf)
+        seen, waiting, depth = np.zeros(n, bool), np.arange(len(group)), max(1, n // (8 * vectors.shape[1]))
+        while len(waiting):
+            reached = np.full(n, depth >= n)
+            reached[lists[:depth, up[waiting].any(axis=0)]] = True
+            reached[lists[max(0, n - depth) :, down[waiting].any(axis=0)]] = True
+            fresh = np.flatnonzero(reached & ~seen)
+            seen[fresh] = True
+            found = np.where(ids[fresh] == names[waiting, None], -np.inf, group[waiting] @ vectors[fresh].T)
+            scores[np.ix_(waiting, fresh)] = found
+            top[waiting] = np.partition(np.hstack([top[waiting], found]), -k, axis=1)[:, -k:]
+            kth = top[waiting].min(axis=1)
+            done = np.full(len(waiting), True) if seen.all() else kth > up[waiting] @ ordered[depth] + down[waiting] @ ordered[n - 1 - depth]
+            for query, least in zip(waiting[done], kth[done]):
+                score = scores[query]
+                best = np.flatnonzero((score >= least) & (score > -np.inf))
                 best = best[np.argsort(-score[best], kind="stable")][:k]
-                results.append((np.full(len(best), query_ids[query]), ids[best if seen is None else seen[best]], score[best].astype(np.int64)))
-        waiting, depth = np.array(left, np.int64), n
-    columns = [np.concatenate(c) for c in zip(*results)] if results else [np.zeros(0, np.int64)] * 3
-    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
+                results.append((np.full(len(best), names[query]), ids[best], score[best].astype(np.int64), np.full(len(best), seen.sum())))
+            waiting, depth = waiting[~done], 2 * depth
+    columns = [np.concatenate(c) for c in zip(*results)] if results else [np.zeros(0, np.int64)] * 4
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score", "seen"), columns)))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -79,7 +81,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     def search(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if some.empty or others.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return search_block(some.vec_id.to_numpy(), np.stack(some.vector), others.vec_id.to_numpy(), np.stack(others.vector), k)
+        return search_block(some.vec_id.to_numpy(), np.stack(some.vector), others.vec_id.to_numpy(), np.stack(others.vector), k).drop(columns="seen")
 
     found = asked.groupBy(*keys).cogroup(searched.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

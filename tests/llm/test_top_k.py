@@ -19,6 +19,16 @@ def test_skewed_lists_stop_early_with_exact_results():
     assert sorted(listed) == brute(list(enumerate(rows)), list(enumerate(rows[:20])), 4)
 
 
+def test_depth_grows_until_the_bound_holds():
+    draw = np.random.default_rng(4)
+    rows = (draw.standard_normal((4000, 4)) * 1000).astype(np.int64)
+    found = search_block(np.arange(50), rows[:50], np.arange(4000), rows, 40)
+    listed = list(zip(found.query_id.tolist(), found.groupby("query_id").cumcount().add(1).tolist(), found.vec_id.tolist(), found.score.tolist()))
+    assert sorted(listed) == brute(list(enumerate(rows)), list(enumerate(rows[:50])), 40)
+    seen = found.groupby("query_id").seen.first()
+    assert seen.nunique() > 1 and seen.max() < 4000
+
+
 def test_ranks_equal_scoring_every_pair(spark):
     draw = random.Random(3)
     rows = [(i, [draw.randint(-2, 2) for _ in range(4)]) for i in range(300)]
