@@ -164,8 +164,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     digests = materialize(pages.select("page_id", F.octet_length(payload).alias("bytes"), F.sha1(payload).alias("digest")), "digests")
     shared = digests.where(F.col("page_id").isNotNull() & (F.col("bytes") >= least_bytes))
     first = shared.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("last > refers_to").drop("last")
-    revisits = shared.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
-    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload")).join(revisits, "page_id", "left")
+    # Rows may share a page_id and differ in html, so a revisit is known by both.
+    revisits = shared.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+    records = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
+    rows = records.join(revisits, ["page_id", "digest"], "left").drop("digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive, paths = None, []

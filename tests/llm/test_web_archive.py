@@ -44,3 +44,11 @@ def test_pages_come_back_with_revisits(spark):
     assert all((r.payload is None) == (r.record_type == "revisit") for r in rows)
     assert {bytes(r.payload).decode() for r in rows if r.page_id == 1} == {"same é"}
     assert read_archives(write_archives(pages.limit(0), shared_folder(spark, "test-archives"))).count() == 0
+
+
+def test_rows_that_share_a_page_id_keep_their_own_payloads(spark):
+    html = [(1, "first"), (2, "second"), (3, "first"), (3, "found here only"), (4, "first"), (4, "second")]
+    pages = spark.createDataFrame([(i, "http://h/", t) for i, t in html], "page_id long, url string, html string")
+    rows = read_archives(write_archives(pages, shared_folder(spark, "test-archives"))).collect()
+    found = sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in rows)
+    assert found == [(1, 0, "first"), (2, 0, "second"), (3, 0, "found here only"), (3, 1, ""), (4, 1, ""), (4, 2, "")]
