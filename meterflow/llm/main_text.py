@@ -15,10 +15,12 @@ from pyspark.sql.types import StringType
 from meterflow.llm.boosting import BoostedTrees
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is never shown as part of a page's body.
-HIDDEN = set("script style noscript template head title svg math iframe object select textarea button".split())
+#: Elements whose text is never shown as part of a page's body; a formula's annotations repeat it in another notation.
+HIDDEN = set("script style noscript template head title svg iframe object select textarea button annotation annotation-xml".split())
+#: Elements of formulas, which are part of the sentence around them whatever their names.
+FORMULA = set("math maction maligngroup malignmark menclose merror mfenced mfrac mglyph mi mlabeledtr mlongdiv mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mscarries mscarry msgroup msline mspace msqrt msrow mstack mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 #: Elements that flow inside a block of text; all others begin a block of their own.
-INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = FORMULA | set("a abbr annotation annotation-xml b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in an element's name, class, id or role that speak against or for main text.
 AGAINST = set("nav navigation menu footer header sidebar aside ad ads advert advertisement sponsored banner promo cookie consent notice alert comment comments reply form login subscribe newsletter share social related breadcrumb popup modal widget copyright complementary contentinfo".split())
 FOR = set("article main content post entry story text body".split())
@@ -66,8 +68,9 @@ class PageParser(HTMLParser):
         if tag == "html":
             return
         block = self.open[-1][0]
-        if tag in INLINE and block.tag not in HIDDEN and not any(k in ("class", "id", "role", "hidden") for k, _ in attributes):
-            block.tags += 1
+        telling = ("hidden",) if tag in FORMULA else ("class", "id", "role", "hidden")
+        if tag in INLINE and not {tag, block.tag} & HIDDEN and not any(k in telling for k, _ in attributes):
+            block.tags += tag not in FORMULA
             if tag == "br" and self.blocks:
                 self.blocks[-1][1].append((block, " "))
             if tag not in VOID:

@@ -24,6 +24,13 @@ def test_article_is_kept_whole_and_surroundings_go(trained):
     assert main_text(html, trained).split("\n") == ["Café & bar", PROSE, "a bc", "one", "two"]
 
 
+def test_formula_stays_in_its_sentence(trained):
+    power = '<msup><mi class="name">r</mi><mn>2</mn></msup>'
+    formula = f'<math id="f1"><semantics><mrow><mi>π</mi>{power}</mrow><annotation encoding="application/x-tex">\\pi r^2</annotation></semantics></math>'
+    html = page(7, f"<article><p>{PROSE}</p><p>A circle covers {formula} of the plane. {PROSE}</p></article>")
+    assert main_text(html, trained) == f"{PROSE}\nA circle covers πr2 of the plane. {PROSE}"
+
+
 def test_comments_forms_and_sidebars_go(trained):
     extra = f'<aside><p>{PROSE}</p></aside><div id="comments"><p>{PROSE}</p></div><form><p>Sign in</p></form><div class="cookie-notice">{PROSE}</div>'
     assert main_text(page(5, f"<article><p>{PROSE} End.</p></article>{extra}"), trained) == PROSE + " End."
