@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from meterflow.llm.storage import materialize
+
 #: Hashed features of a view.
 FEATURES = 1 << 18
 
@@ -87,39 +90,57 @@ class QualityModel:
     prior: float
 
 
-def co_train(views: list[list[np.ndarray]], good: np.ndarray, rounds: int = 3, sure: float = 0.95, share: float = 0.1) -> QualityModel:
-    """Train both views; `good` is 1, 0, or NaN for rows without a label.
+#: What a view learns from the other: features and verdict by doc_id.
+Lessons = dict[int, tuple[np.ndarray, float]]
+
 
-    In each round a view labels the unlabelled rows it is surest of, at least `sure`
-    and at most a `share` of them, for the other view's next training.  A quarter of
-    the labelled rows calibrates the views and is never trained on.
+def co_train(views: list[list[np.ndarray]], good: np.ndarray, teach: Callable[[View, View], list[Lessons]], rounds: int = 3) -> QualityModel:
+    """Train both views on labelled rows, of which `good` is 1 or 0, and on each other's verdicts.
+
+    After each round but the last, `teach` gets both views and returns what each learns
+    from the other in its next training.  A quarter of the labelled rows calibrates the
+    views and is never trained on.
     """
-    labelled, pool = np.flatnonzero(~np.isnan(good)), np.flatnonzero(np.isnan(good))
-    held, train = labelled[::4], np.delete(labelled, np.s_[::4])
-    given: list[dict[int, float]] = [{}, {}]
-    models: list[View] = []
+    held, train = np.arange(len(good))[::4], np.delete(np.arange(len(good)), np.s_[::4])
+    given: list[Lessons] = [{}, {}]
     for at in range(rounds):
         models = []
         for features, extra in zip(views, given):
-            rows = [*train, *extra]
-            models.append(fit([features[i] for i in rows], np.array([*good[train], *extra.values()])))
-        if at == rounds - 1 or not len(pool):
-            break
-        for number, (model, features) in enumerate(zip(models, views)):
+            model = fit([*(features[i] for i in train), *(f for f, _ in extra.values())], np.array([*good[train], *(verdict for _, verdict in extra.values())]))
             calibrate(model, [features[i] for i in held], good[held])
-            z = np.array([model.log_odds(features[i]) for i in pool])
-            surest = np.argsort(-np.abs(z), kind="stable")[: int(share * len(pool))]
-            bound = np.log(sure / (1 - sure))
-            given[1 - number].update({int(pool[i]): float(z[i] > 0) for i in surest if abs(z[i]) >= bound})
-    for model, features in zip(models, views):
-        model.slope, model.offset = 1.0, 0.0
-        calibrate(model, [features[i] for i in held], good[held])
-    mean = (good[labelled].sum() + 1) / (len(labelled) + 2)
+            models.append(model)
+        if at < rounds - 1:
+            for known, new in zip(given, teach(*models)):
+                known.update(new)
+    mean = (good.sum() + 1) / (len(good) + 2)
     return QualityModel(models[0], models[1], float(np.log(mean / (1 - mean))))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 8_000, pool: int = 4_000) -> QualityModel | None:
-    """Train on at most `sample` labelled and `pool` unlabelled documents, chosen by a hash of doc_id.
+def view_scores(text_view: View, page_view: View):
+    """A function of the view columns that gives both views' log-odds."""
+
+    @F.arrow_udf(StructType([StructField("by_text", DoubleType()), StructField("by_page", DoubleType())]))
+    def scores(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
+        by_text = [text_view.log_odds(text_features(t.as_py())) for t in text]
+        by_page = [page_view.log_odds(page_features(*row)) for row in zip(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist())]
+        return pa.StructArray.from_arrays([pa.array(by_text, pa.float64()), pa.array(by_page, pa.float64())], ["by_text", "by_page"])
+
+    return scores
+
+
+def surest_documents(scored: DataFrame, score: str, most: int, sure: float) -> DataFrame:
+    """The `most` documents whose `score` is furthest from even odds, of those at least `sure`, with the verdict `good`."""
+    certainty = F.abs(score)
+    rows = scored.where(certainty >= float(np.log(sure / (1 - sure)))).orderBy(certainty.desc(), F.xxhash64("doc_id"), "doc_id").limit(most)
+    return rows.select("doc_id", (F.col(score) > 0).cast("double").alias("good"))
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 8_000, exchange: int = 2_000, share: float = 0.1, sure: float = 0.95) -> QualityModel | None:
+    """Train on at most `sample` labelled documents, chosen by a hash of doc_id, and on the surest unlabelled ones.
+
+    In each round both views score all unlabelled documents, and each passes those it is
+    surest of on to the other: at least `sure`, and at most a `share` of all and
+    `exchange` documents, as the models are fitted in one process.
 
     A document is good if its label says quality 1 and not toxic 1.  Labels without
     quality or doc_id are ignored.  Returns None where fewer than 8 good or bad labelled
@@ -129,20 +150,34 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 8_000,
         F.min(F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1), 1.0).otherwise(0.0)).alias("good")
     )
     ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    chosen = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    wanted = chosen(ids.join(known, "doc_id"), sample).union(chosen(ids.join(known, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("double")), pool))
+    chosen = ids.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     @F.arrow_udf(StructType([StructField("text", ArrayType(IntegerType())), StructField("page", ArrayType(IntegerType()))]))
     def features(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
         pages = [page_features(*row) for row in zip(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist())]
         return pa.StructArray.from_arrays([pa.array([text_features(t.as_py()) for t in text], pa.list_(pa.int32())), pa.array(pages, pa.list_(pa.int32()))], ["text", "page"])
 
-    # The wanted ids are at most `sample` + `pool` rows.
-    rows = docs.join(F.broadcast(wanted), "doc_id").select("doc_id", "good", features(*_view_columns()).alias("f")).select("doc_id", "good", "f.text", "f.page").toArrow().sort_by("doc_id")
+    def fetch(wanted: DataFrame) -> pa.Table:
+        # The wanted ids are at most `sample` or twice `exchange` rows.
+        rows = docs.join(F.broadcast(wanted), "doc_id").select(*wanted.columns, features(*_view_columns()).alias("f"))
+        return rows.select(*wanted.columns, "f.text", "f.page").toArrow().sort_by("doc_id")
+
+    def teach(*views: View) -> list[Lessons]:
+        scores = docs.where("doc_id is not null").select("doc_id", view_scores(*views)(*_view_columns()).alias("z")).select("doc_id", "z.*")
+        scored = materialize(scores, "view-scores").join(known, "doc_id", "left_anti")
+        most = min(exchange, int(share * scored.count()))
+        # The page view learns from the text view, and the reverse.
+        by_text, by_page = (surest_documents(scored, score, most, sure).withColumn("learner", F.lit(learner)) for score, learner in (("by_text", 1), ("by_page", 0)))
+        lessons: list[Lessons] = [{}, {}]
+        for row in fetch(by_text.union(by_page)).to_pylist():
+            lessons[row["learner"]][row["doc_id"]] = (np.array(row["page" if row["learner"] else "text"], np.int32), row["good"])
+        return lessons
+
+    rows = fetch(chosen)
     good = rows["good"].to_numpy(zero_copy_only=False).astype(float)
-    if min(np.nansum(good == 1), np.nansum(good == 0)) < 8:
+    if min(np.sum(good == 1), np.sum(good == 0)) < 8:
         return None
-    return co_train([[f.values.to_numpy() for f in rows[c]] for c in ("text", "page")], good)
+    return co_train([[f.values.to_numpy() for f in rows[c]] for c in ("text", "page")], good, teach)
 
 
 def _view_columns():
@@ -156,19 +191,12 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     nothing is known against any document: the probability is NULL and all are accepted.
     NULL columns are features of their own, and other columns stay as they are.
     """
-    shape = StructType([StructField("by_text", DoubleType()), StructField("by_page", DoubleType())])
     if model is None:
         nothing = F.lit(None).cast("double")
         return docs.withColumn("quality", F.struct(nothing.alias("by_text"), nothing.alias("by_page"), nothing.alias("probability"), F.lit(True).alias("accepted")))
 
-    @F.arrow_udf(shape)
-    def scores(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
-        by_text = [model.text.log_odds(text_features(t.as_py())) for t in text]
-        by_page = [model.page.log_odds(page_features(*row)) for row in zip(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist())]
-        return pa.StructArray.from_arrays([pa.array(by_text, pa.float64()), pa.array(by_page, pa.float64())], ["by_text", "by_page"])
-
     both = 1 / (1 + F.exp(-(F.col("quality.by_text") + F.col("quality.by_page") - F.lit(model.prior))))
-    scored = docs.withColumn("quality", scores(*_view_columns())).withColumn("quality", F.struct("quality.*", both.alias("probability")))
+    scored = docs.withColumn("quality", view_scores(model.text, model.page)(*_view_columns())).withColumn("quality", F.struct("quality.*", both.alias("probability")))
     return scored.withColumn("quality", F.struct("quality.*", (F.col("quality.probability") >= 0.5).alias("accepted")))
 
 
