@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import audit, cleanse, incremental, parse, quality, report, requests, runs
+from meterflow.operators import audit, cleanse, incremental, keys, parse, quality, report, requests, runs
 from meterflow.plans import jobs
 from meterflow.plans.workspace import fresh_path, new_warehouse
 from meterflow.streaming import responses as streams
@@ -130,6 +130,18 @@ def refresh_property_register(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.refresh_register(spark, files, register(spark, tables_dir), new_warehouse(spark))
 
 
+def find_candidate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row of the property, energy and response tables."""
+    return keys.key_report(
+        spark,
+        {
+            "property": cleansed_register(spark, tables_dir),
+            "stored_energy": stored_energy(spark, tables_dir),
+            "fetch_responses": fetch_responses(spark, tables_dir),
+        },
+    )
+
+
 # ---------------------------------------------------------------- requests
 
 
