@@ -274,6 +274,11 @@ def backfill_energy_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.backfill_fact(spark, tables.read_parquet_table(spark, tables_dir, "backfill_responses"), wh)
 
 
+def plan_backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest requests that ask again for every day that reported series still lack."""
+    return requests.plan_backfill(reading_gaps_by_series(spark, tables_dir))
+
+
 def reading_gaps_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.reading_gaps(parse.element_readings(fetch_responses(spark, tables_dir)), stored_energy(spark, tables_dir))
 

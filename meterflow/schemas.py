@@ -70,3 +70,6 @@ DEFAULT_GROUPS = ("Electricity", "Heat")
 
 # Look-back of a load run: the window runs from as-of minus this many days to as-of.
 DEFAULT_LOOKBACK_DAYS = 14
+
+# Days that one request may span, both ends counted: as many as a load run's window has.
+LONGEST_REQUEST = DEFAULT_LOOKBACK_DAYS + 1
