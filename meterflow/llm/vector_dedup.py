@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.storage import materialize
@@ -121,7 +122,7 @@ def smallest_reached(n: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _unpacked(column: pd.Series, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1).astype(np.float64)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -150,7 +151,7 @@ def near_vectors(rows: DataFrame, similarity: float = 0.95, recall: float = 0.99
     unless it is linked with others, and is kept if nothing smaller is known.  Other
     columns are left out, and an empty table gives no rows.
     """
-    spark = rows.sparkSession
+    kind = "f4" if rows.schema[vector].dataType.elementType == FloatType() else "f8"
     rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = F.coalesce(sound, F.lit(False))
@@ -166,9 +167,9 @@ def near_vectors(rows: DataFrame, similarity: float = 0.95, recall: float = 0.99
         cells, packed = np.zeros((len(lengths), routes), np.int64), np.empty(len(lengths), object)
         for width in np.unique(lengths):
             same = np.flatnonzero(lengths == width)
-            unit = _unit(flat[(ends[same] - width)[:, None] + np.arange(width)])
-            cells[same] = route_cells(unit, routes, steps)
-            packed[same] = [row.tobytes() for row in unit]
+            values = flat[(ends[same] - width)[:, None] + np.arange(width)]
+            cells[same] = route_cells(_unit(values), routes, steps)
+            packed[same] = [row.tobytes() for row in values.astype(kind)]
         listed = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, routes, dtype=np.int32), cells.ravel())
         return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), listed], ["packed", "cells"])
 
@@ -184,7 +185,7 @@ def near_vectors(rows: DataFrame, similarity: float = 0.95, recall: float = 0.99
         route, within = key[1], key[3] == key[4]
         if len(members) < 2:
             return pd.DataFrame({"class": [], "links": [], "root": []}, dtype="int64")
-        unit, cells, part = _unpacked(members.packed, "f8"), np.stack(members.cells), members.part.to_numpy()
+        unit, cells, part = _unit(_unpacked(members.packed, kind)), np.stack(members.cells), members.part.to_numpy()
 
         def first_meeting(one: np.ndarray, other: np.ndarray) -> np.ndarray:
             new = part[one] != part[other] if not within else np.ones((len(one), len(other)), bool)
