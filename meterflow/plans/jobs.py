@@ -171,7 +171,7 @@ def backfill_fact(spark: SparkSession, answers: DataFrame, warehouse: Warehouse)
 
 def repair_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Replace the fact with its repaired rows; return the fact."""
-    tables.overwrite_fact(quality.repaired_readings(tables.read_fact(spark, warehouse.fact_table)).checkpoint(), warehouse.fact_table)
+    tables.overwrite_fact(quality.repaired_readings(tables.read_fact(spark, warehouse.fact_table)), warehouse.fact_table)
     return tables.read_fact(spark, warehouse.fact_table)
 
 
@@ -191,12 +191,11 @@ def refresh_register(spark: SparkSession, files: DataFrame, before: DataFrame, w
 def upsert_latest(spark: SparkSession, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge every landed reading into the fact so that the latest answer wins per key.
 
-    The merge is materialised before the fact is overwritten with it, because a
-    table cannot be overwritten while it is being read.  Merging the same
-    readings again changes nothing.
+    The merged rows replace the fact in one step.  Merging the same readings again
+    changes nothing.
     """
     stored = tables.read_fact(spark, warehouse.fact_table)
-    merged = incremental.latest_readings(parse.element_readings(responses), stored).checkpoint()
+    merged = incremental.latest_readings(parse.element_readings(responses), stored)
     tables.overwrite_fact(merged, warehouse.fact_table)
     return tables.read_fact(spark, warehouse.fact_table)
 

@@ -1,8 +1,11 @@
 """Catalog tables for the property dimension and the reading fact.
 
-Both tables are created once with a fixed definition and then only written
-through `INSERT`, so overwriting the dimension truncates it and keeps its
-definition instead of dropping and recreating it.  Register names can exceed
+Both tables are created once with a fixed definition.  Replacing all rows of a
+table writes them to a new folder first and then points the table there, which
+is one change in the catalog: readers find the old rows or the new ones, never
+a part of either, and a write that fails changes nothing.  For that, the
+partitions of a table are those its folder holds and are not listed in the
+catalog.  Register names can exceed
 the 100 characters of the source database's columns, so the property table
 stores strings whole by default; `create_property_table(..., limit=100)` makes
 Spark reject longer values on every insert instead, and the register audit
@@ -14,7 +17,8 @@ days it brings.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +54,17 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{loc}")
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds for one statement, where Spark takes it from nowhere else."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def create_table(
     spark: SparkSession,
     table: str,
@@ -60,7 +75,8 @@ def create_table(
     """Create a Parquet table with a fixed definition if it does not exist yet."""
     part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl}) USING parquet{part}{loc}")
+    with _setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl}) USING parquet{part}{loc}")
 
 
 def create_property_table(
@@ -90,21 +106,35 @@ def _aligned(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def overwrite_table(df: DataFrame, table: str) -> None:
-    """Replace every row of `table` with `df`, keeping the table's definition.
+def location(spark: SparkSession, table: str) -> str:
+    """The folder that holds the table's rows now."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'")
+    return described.first()["data_type"]
+
 
-    A value the definition rejects (such as a string over its length limit)
-    fails the write; nothing is cut silently.  All rows are first written to a
-    staging table of the same definition, so a write that such a value or an
-    error in `df` stops leaves the old rows as they were.
+def overwrite_table(df: DataFrame, table: str, partition_hint: Sequence[str] = ()) -> str:
+    """Replace every row of `table` with `df` in one step, keeping the table's definition.
+
+    The rows are written to a new folder beside the present one, through the same
+    definition, so that a value it rejects (such as a string over its length limit) fails
+    the write; nothing is cut silently.  Only then is the table pointed to the new
+    folder.  A failure at any time leaves the old rows in place, and queries that are
+    running read on undisturbed, so `df` may read the table itself.
+
+    Returns the folder of the former rows, which stays until whoever owns the table
+    deletes it.
     """
-    spark, staging = df.sparkSession, quote(f"{table}_staging_{uuid.uuid4().hex[:12]}")
-    spark.sql(f"CREATE TABLE {staging} LIKE {quote(table)}")
+    spark, former = df.sparkSession, location(df.sparkSession, table)
+    name = f"{table}_{uuid.uuid4().hex[:12]}"
+    folder = f"{former.rstrip('/').rpartition('/')[0]}/{name.rpartition('.')[2]}"
+    spark.sql(f"CREATE TABLE {quote(name)} LIKE {quote(table)} USING parquet LOCATION '{folder}'")
     try:
-        _aligned(df, table).write.insertInto(staging)
-        spark.table(staging).write.insertInto(quote(table), overwrite=True)
+        append_table(df, name, partition_hint)
+        spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{folder}'")
     finally:
-        spark.sql(f"DROP TABLE {staging}")
+        # The second name goes; the files of a table with a location of its own stay.
+        spark.sql(f"DROP TABLE {quote(name)}")
+    return former
 
 
 def append_table(df: DataFrame, table: str, partition_hint: Sequence[str] = ()) -> None:
@@ -125,13 +155,20 @@ def append_fact(df: DataFrame, table: str) -> None:
     append_table(df, table, partition_hint=["recordedDate"])
 
 
-def overwrite_fact(df: DataFrame, table: str) -> None:
-    """Replace the date-partitioned fact's rows with `df`.
+def overwrite_fact(df: DataFrame, table: str) -> str:
+    """Replace the date-partitioned fact's rows with `df` in one step; see `overwrite_table`."""
+    return overwrite_table(df, table, partition_hint=["recordedDate"])
+
+
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Replace those partitions of `table` that `df` has rows for; the others stay untouched.
 
-    `df` must be materialised, for instance by a checkpoint: no error in computing it
-    can then stop the write after the old rows have gone.
+    Spark stages all new files before it swaps the partitions, so an error in `df` changes
+    nothing.
     """
-    _aligned(df, table).hint("rebalance", "recordedDate").write.insertInto(quote(table), overwrite=True)
+    rows = _aligned(df, table).hint("rebalance", table_columns(df.sparkSession, table)[-1])
+    with _setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.write.insertInto(quote(table), overwrite=True)
 
 
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
