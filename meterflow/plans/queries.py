@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import audit, cleanse, incremental, keys, parse, quality, report, requests, runs
-from meterflow.plans import jobs
+from meterflow.plans import jobs, sync
 from meterflow.plans.workspace import fresh_path, new_warehouse
 from meterflow.streaming import responses as streams
 from meterflow.schemas import (
@@ -257,6 +257,16 @@ def weekly_energy_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return final.select(*FACT_COLUMNS)
 
 
+def sync_changed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed readings and bring a copy of the fact, made before, up to date: the days replaced."""
+    wh = _seeded(spark, tables_dir)
+    copy = f"{wh.database}.property_energy_copy"
+    tables.create_fact_table(spark, copy)
+    tables.append_fact(tables.read_fact(spark, wh.fact_table), copy)
+    jobs.append_new(spark, parse.readings(fetch_responses(spark, tables_dir)), wh)
+    return sync.sync_days(spark, wh.fact_table, copy, wh.fingerprints_table)
+
+
 def upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _seeded(spark, tables_dir)
     return jobs.upsert_latest(spark, fetch_responses(spark, tables_dir), wh).select(*FACT_COLUMNS)

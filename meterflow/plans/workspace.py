@@ -65,6 +65,10 @@ class Warehouse:
     def landed_table(self) -> str:
         return f"{self.database}.landed_responses"
 
+    @property
+    def fingerprints_table(self) -> str:
+        return f"{self.database}.day_fingerprints"
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 

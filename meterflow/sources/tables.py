@@ -16,6 +16,7 @@ days it brings.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -171,6 +172,13 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         rows.write.insertInto(quote(table), overwrite=True)
 
 
+def empty_partition(spark: SparkSession, table: str, column: str, day: dt.date | None) -> None:
+    """Remove the rows of one day's partition of `table`."""
+    value = "null" if day is None else f"DATE'{day.isoformat()}'"
+    nothing = ", ".join("NULL" for c in table_columns(spark, table) if c != column)
+    spark.sql(f"INSERT OVERWRITE {quote(table)} PARTITION ({column} = {value}) SELECT {nothing} WHERE false")
+
+
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
     """The fact in table column order."""
     return spark.table(quote(table)).select(*FACT_COLUMNS)
