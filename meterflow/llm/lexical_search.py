@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from meterflow.llm.storage import materialize
 
@@ -23,6 +22,9 @@ RANGE_POSTINGS, BUNDLE_ITEMS = 200_000, 500
 #: What one unit of a term's weight adds to a score at most.
 SATURATED = 1_000_000
 
+#: Texts whose terms are Python objects at the same time.
+COUNTED_TOGETHER = 200
+
 #: Stands for a NULL doc_id while scores are added; it sorts before all others.
 NO_ID = -(1 << 63)
 
@@ -32,19 +34,31 @@ _TO_TERMS = bytes(ord(chr(c).lower()) if c > 127 or chr(c).isalnum() else 32 for
 _FOUND = "range int, bundle int, item long, terms array<long>, owners array<int>, bounds array<long>, places array<long>, doc_ids array<long>, scores array<long>"
 
 
-@F.arrow_udf(ArrayType(StructType([StructField("term", StringType()), StructField("tf", LongType())])))
-def counted_terms(texts: pa.Array) -> pa.Array:
-    """Each text's distinct terms with their counts, and behind the empty term the number of all its terms."""
-    terms, counts, ends = [], [], [0]
-    for text in texts.cast(pa.large_binary()).to_pylist():
-        found = (text or b"").translate(_TO_TERMS).split()
-        if found:
-            counter = Counter(found)
-            terms += [b"", *counter]
-            counts += [len(found), *counter.values()]
-        ends.append(len(terms))
-    pairs = pa.StructArray.from_arrays([pa.array(terms, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], ["term", "tf"])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct terms with their counts, a few texts at a time."""
+    for batch in batches:
+        for part in (batch.slice(at, COUNTED_TOGETHER) for at in range(0, batch.num_rows, COUNTED_TOGETHER)):
+            terms, counts, sizes, rows = [], [], [], []
+            for text in part.column(2).cast(pa.large_binary()).to_pylist():
+                found = (text or b"").translate(_TO_TERMS).split()
+                counter = Counter(found)
+                if found:
+                    terms += [b"", *counter]
+                    counts += [len(found), *counter.values()]
+                rows.append(len(counter) + bool(found))
+                sizes.append(len(found))
+            row = np.repeat(np.arange(part.num_rows), rows)
+            columns = [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), np.array(sizes, np.int64)[row], pa.array(terms, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["place", "id", "n", "term", "tf"])
+
+
+def listed_terms(texts: DataFrame, name: str) -> DataFrame:
+    """place (a number of the row), the column `name`, `n` (terms in the text) and every distinct `term` with its count `tf`.
+
+    The empty term stands for the text as a whole, with all its terms as count.
+    """
+    numbered = texts.select(F.monotonically_increasing_id().alias("place"), F.col(name).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    return numbered.mapInArrow(_listed, "place long, id long, n long, term string, tf long").withColumnRenamed("id", name)
 
 
 def _owner_stage(owner: int, k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -95,11 +109,10 @@ def search_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFram
     are documents, or items, of their own.  Empty tables give no rows, and texts of any
     length are searched whole.
     """
-    pairs = lambda df, *others: df.select(*others, F.inline(counted_terms(F.col("text").cast("string"))))
-    asked = materialize(pairs(items.select(F.monotonically_increasing_id().alias("item"), "item_id", "text"), "item", "item_id"), "items")
-    searched = asked.select("term").union(asked.sparkSession.createDataFrame([("",)], "term string")).distinct()
-    numbered = docs.select(F.monotonically_increasing_id().alias("place"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    listed = numbered.withColumn("terms", counted_terms(F.col("text").cast("string"))).select("place", "doc_id", F.col("terms")[0].tf.alias("n"), F.inline("terms"))
+    asked = materialize(listed_terms(items, "item_id").withColumnRenamed("place", "item"), "items")
+    # As a table of known size, the searched terms can go to the documents instead of all terms to a shuffle.
+    searched = materialize(asked.select("term").union(asked.sparkSession.createDataFrame([("",)], "term string")).distinct(), "searched-terms")
+    listed = listed_terms(docs, "doc_id").withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     postings = materialize(listed.join(searched, "term", "left_semi"), "postings")
     frequency = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("all"))
     whole = frequency.where("term = ''").first()
