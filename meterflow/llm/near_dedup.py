@@ -40,12 +40,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bounded number."""
+    """64-bit hashes of words; the first ones, which are the most frequent, are remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
+        found = xxhash.xxh64_intdigest(word)
+        if len(self) < 100_000:
+            self[word] = found
         return found
 
 

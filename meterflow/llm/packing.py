@@ -138,6 +138,7 @@ def pack_documents(
                     packer.pack(POOL_KEPT)
                 if len(packer.rows) >= 2_000:
                     yield from packer.written()
+        encoder.forget()
         packer.finish()
         yield from packer.written()
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import struct
+from itertools import islice
 
 import numpy as np
 
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_200_000
+#: Words whose ids a task remembers before it starts anew, and those that stay for the worker's next task.
+REMEMBERED_WORDS, KEPT_WORDS = 1_200_000, 100_000
 
 #: Marks that end a word and are encoded apart from its letters; the apostrophe is not one.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -29,13 +30,15 @@ class WordEncoder(dict):
 
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and not word.islower() and word != word.lower():
-            ids = self[word.lower()]
+        lower = word.lower()
+        if word.isascii() and word != lower and not any(token in lower for token in self.special):
+            ids = self[lower]
         elif word[-1] in MARKS and (letters := word.rstrip(MARKS)).isalpha():
             ids = self[letters] + self[word[len(letters) :]]
         else:
@@ -56,6 +59,13 @@ class WordEncoder(dict):
         if len(ends) == len(order):  # else the vocabulary's letters differ from Python's, and words are encoded one by one
             self.update(zip(order, (packed[a:b] for a, b in zip([0, *ends], ends))))
 
+    def forget(self) -> None:
+        """Free the memory of all words but the first, which are the most frequent; for the end of a task."""
+        if len(self) > KEPT_WORDS:
+            kept = dict(islice(self.items(), KEPT_WORDS))
+            self.clear()
+            self.update(kept)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; texts that come together share one call for new words."""
         if len(self) > REMEMBERED_WORDS:
