@@ -256,7 +256,7 @@ def backfill_missing_days(
     and the delivered `Value`.
     """
     from meterflow.operators import runs as run_views
-    from meterflow.sources import http
+    from meterflow.sources import http, landing
 
     policy = policy or http.RetryPolicy()
     series = ["runId", "propertyCode", "locationName", "EnergyType", "missingDate"]
@@ -271,10 +271,7 @@ def backfill_missing_days(
         )
         if prepare is not None:
             requests = prepare(requests)
-        landed = http.land(
-            http.fetch(http.with_urls(requests, base_url), transport, policy),
-            f"{out_dir}/round={round_no}",
-        )
+        landed = landing.fetch_open(http.with_urls(requests, base_url), f"{out_dir}/round={round_no}", transport, policy)
         got = (
             parse.element_readings(landed)
             .select(
