@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import null_safe_equal
-from meterflow.operators import audit, cleanse, incremental, parse, quality, report
+from meterflow.operators import audit, cleanse, histories, incremental, parse, quality, report
 from meterflow.plans.workspace import Warehouse, fresh_path
-from meterflow.schemas import FACT_COLUMNS, FACT_KEY, PROPERTY_COLUMNS, PROPERTY_VALUE_LIMIT, READING_COLUMNS
+from meterflow.schemas import FACT_COLUMNS, FACT_KEY, PROPERTY_COLUMNS, PROPERTY_KEY, PROPERTY_VALUE_LIMIT, READING_COLUMNS
 from meterflow.sources import register, tables
 from meterflow.sources.tables import RESPONSE_DDL
 
@@ -231,6 +231,31 @@ def publish_report(
     return PublishedReport(report_path, views)
 
 
+HISTORIES_DDL = (
+    "propertyCode STRING, locationName STRING, propertyNames ARRAY<STRING>, "
+    "readings ARRAY<STRUCT<recordedDate: DATE, EnergyType: STRING, Value: DOUBLE>>, propertyKey BIGINT"
+)
+
+
+def publish_histories(spark: SparkSession, cleansed: DataFrame, fact: DataFrame, warehouse: Warehouse, buckets: int = 64) -> DataFrame:
+    """Store the fact by property and publish one record per property with its whole history.
+
+    The records lie in buckets by `propertyKey`, so that `history_of` opens one bucket.
+    """
+    stored = tables.store_by_property(fact, warehouse.fact_by_property_table, buckets)
+    records = histories.property_histories(cleansed, stored).withColumn("propertyKey", F.xxhash64(*PROPERTY_KEY))
+    tables.create_table(spark, warehouse.histories_table, HISTORIES_DDL, buckets=(buckets, ["propertyKey"]))
+    tables.overwrite_table(records.repartition(buckets, "propertyKey"), warehouse.histories_table)
+    return spark.table(tables.quote(warehouse.histories_table)).drop("propertyKey")
+
+
+def history_of(spark: SparkSession, code: str | None, location: str | None, warehouse: Warehouse) -> DataFrame:
+    """The published record of one property."""
+    asked = [F.lit(code).cast("string"), F.lit(location).cast("string")]
+    records = spark.table(tables.quote(warehouse.histories_table)).where(F.col("propertyKey") == F.xxhash64(*asked))
+    return records.where(F.col("propertyCode").eqNullSafe(asked[0]) & F.col("locationName").eqNullSafe(asked[1])).drop("propertyKey")
+
+
 def publish_dir(spark: SparkSession) -> str:
     """A fresh shared folder for published reports."""
     return fresh_path(spark, "report")

@@ -361,6 +361,11 @@ def properties_without_readings(spark: SparkSession, tables_dir: str) -> DataFra
     return report.without_readings(cleansed_register(spark, tables_dir), stored_energy(spark, tables_dir))
 
 
+def publish_property_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One published record per property with its names and its whole energy history."""
+    return jobs.publish_histories(spark, cleansed_register(spark, tables_dir), stored_energy(spark, tables_dir), new_warehouse(spark))
+
+
 def first_n_properties(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return report.first_n(cleansed_register(spark, tables_dir), n)
 

@@ -69,6 +69,14 @@ class Warehouse:
     def fingerprints_table(self) -> str:
         return f"{self.database}.day_fingerprints"
 
+    @property
+    def fact_by_property_table(self) -> str:
+        return f"{self.database}.energy_by_property"
+
+    @property
+    def histories_table(self) -> str:
+        return f"{self.database}.property_histories"
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 

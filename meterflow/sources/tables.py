@@ -23,7 +23,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.schemas import FACT_COLUMNS, PROPERTY_COLUMNS, PROPERTY_VALUE_LIMIT, RESPONSE_SCHEMA
+from meterflow.schemas import FACT_COLUMNS, PROPERTY_COLUMNS, PROPERTY_KEY, PROPERTY_VALUE_LIMIT, RESPONSE_SCHEMA
 
 PROPERTY_DDL = ", ".join(f"{c} STRING" for c in PROPERTY_COLUMNS)
 
@@ -72,9 +72,16 @@ def create_table(
     ddl: str,
     partitioned_by: Sequence[str] = (),
     location: str | None = None,
+    buckets: tuple[int, Sequence[str]] | None = None,
 ) -> None:
-    """Create a Parquet table with a fixed definition if it does not exist yet."""
+    """Create a Parquet table with a fixed definition if it does not exist yet.
+
+    `buckets` are a number and columns: rows with the same values lie in one bucket.
+    """
     part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    if buckets:
+        keys = ", ".join(buckets[1])
+        part += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets[0]} BUCKETS"
     loc = f" LOCATION '{location}'" if location else ""
     with _setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl}) USING parquet{part}{loc}")
@@ -93,6 +100,20 @@ def create_fact_table(spark: SparkSession, table: str, location: str | None = No
     create_table(spark, table, FACT_DDL, partitioned_by=["recordedDate"], location=location)
 
 
+def store_by_property(fact: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Replace `table` by the fact's rows in buckets by property; return it.
+
+    Joins and groupings by code and location then read each bucket where it lies, without
+    a shuffle.  A code with many locations is spread over the buckets.  `buckets` holds
+    for the table's life: choose it so that one bucket fits a task at the size that the
+    fact will reach.
+    """
+    spark = fact.sparkSession
+    create_table(spark, table, FACT_DDL, buckets=(buckets, PROPERTY_KEY))
+    overwrite_table(fact.repartition(buckets, *PROPERTY_KEY), table)
+    return read_fact(spark, table)
+
+
 def table_columns(spark: SparkSession, table: str) -> list[str]:
     """Columns of `table` in its stored order (partition columns last)."""
     return spark.table(quote(table)).columns

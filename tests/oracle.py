@@ -18,6 +18,8 @@ def _norm(v):
         return v
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, dict):  # a struct, as DuckDB returns it
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
