@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.memory import release_memory
 from meterflow.llm.subset_sum import best_fill
 from meterflow.llm.tokens import word_encoder
 
@@ -141,6 +142,7 @@ def pack_documents(
         encoder.forget()
         packer.finish()
         yield from packer.written()
+        release_memory()
 
     return docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").alias("text")).mapInArrow(tasks, PIECES)
 

@@ -16,6 +16,7 @@ from meterflow.operators import audit, cleanse, incremental, keys, parse, qualit
 from meterflow.plans import jobs, sync
 from meterflow.plans.workspace import fresh_path, new_warehouse
 from meterflow.streaming import responses as streams
+from meterflow.streaming import silence
 from meterflow.schemas import (
     FACT_COLUMNS,
     FACT_KEY,
@@ -423,6 +424,13 @@ def stream_hourly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.hourly_outcomes(streams.read_output(spark, f"{out}/table", streams.ARRIVALS_SCHEMA))
 
 
+def stream_silent_series(spark: SparkSession, tables_dir: str, silent_days: int = 10) -> DataFrame:
+    """Series that stopped arriving for more than `silent_days` days, and since when."""
+    out = fresh_path(spark, "stream-silences")
+    silence.stream_silences(_stream(spark, tables_dir), f"{out}/table", f"{out}/checkpoint", silent_days)
+    return silence.silences(spark, f"{out}/table")
+
+
 def stream_append_new_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _seeded(spark, tables_dir)
     streams.stream_new_readings(spark, _stream(spark, tables_dir), wh.fact_table, wh.path("stream-checkpoint"))
