@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import null_safe_equal
-from meterflow.operators import audit, cleanse, histories, incremental, parse, quality, report
+from meterflow.operators import audit, cleanse, fingerprints, histories, incremental, parse, quality, report, unusual
 from meterflow.plans.workspace import Warehouse, fresh_path
 from meterflow.schemas import FACT_COLUMNS, FACT_KEY, PROPERTY_COLUMNS, PROPERTY_KEY, PROPERTY_VALUE_LIMIT, READING_COLUMNS
 from meterflow.sources import register, tables
@@ -231,6 +231,37 @@ def publish_report(
     return PublishedReport(report_path, views)
 
 
+def refresh_sketches(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Sketch the daily values of those quarters anew whose files changed since the last call; return all sketches.
+
+    Call it after each load.  If it stops before it has noted a quarter, the next call
+    sketches that quarter again.
+    """
+    sketches, noted = warehouse.sketches_table, f"{warehouse.sketches_table}_quarters"
+    tables.create_table(spark, sketches, unusual.SKETCHES_DDL, ["quarter"])
+    tables.create_table(spark, noted, "quarter DATE, files DECIMAL(38,0)")
+    quarter = F.trunc("recordedDate", "quarter").alias("quarter")
+    held = fingerprints.day_files(spark.table(tables.quote(warehouse.fact_table))).where("recordedDate IS NOT NULL")
+    held = held.groupBy(quarter).agg(F.sum("files").cast("decimal(38,0)").alias("files"))
+    changed = held.join(spark.table(tables.quote(noted)), ["quarter", "files"], "left_anti").select("quarter", "files").checkpoint()
+    # One date per quarter of the calendar comes to the driver.
+    quarters = [r["quarter"] for r in changed.collect()]
+    if quarters:
+        days = F.lit(False)
+        for first in quarters:
+            days = days | F.col("recordedDate").between(F.lit(first), F.date_sub(F.add_months(F.lit(first), 3), 1))
+        fresh = unusual.value_sketches(unusual.daily_values(tables.read_fact(spark, warehouse.fact_table).where(days)))
+        tables.replace_partitions(fresh, sketches)
+        tables.append_table(changed, noted)
+    return spark.table(tables.quote(sketches))
+
+
+def find_unusual(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Stored daily values far outside what their series shows on that day of the week."""
+    limits = unusual.usual_limits(refresh_sketches(spark, warehouse))
+    return unusual.unusual_readings(unusual.daily_values(tables.read_fact(spark, warehouse.fact_table)), limits)
+
+
 HISTORIES_DDL = (
     "propertyCode STRING, locationName STRING, propertyNames ARRAY<STRING>, "
     "readings ARRAY<STRUCT<recordedDate: DATE, EnergyType: STRING, Value: DOUBLE>>, propertyKey BIGINT"

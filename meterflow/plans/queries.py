@@ -268,6 +268,11 @@ def sync_changed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync.sync_days(spark, wh.fact_table, copy, wh.fingerprints_table)
 
 
+def unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings far outside what their series usually shows on that day of the week."""
+    return jobs.find_unusual(spark, _seeded(spark, tables_dir))
+
+
 def upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _seeded(spark, tables_dir)
     return jobs.upsert_latest(spark, fetch_responses(spark, tables_dir), wh).select(*FACT_COLUMNS)

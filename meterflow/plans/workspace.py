@@ -77,6 +77,10 @@ class Warehouse:
     def histories_table(self) -> str:
         return f"{self.database}.property_histories"
 
+    @property
+    def sketches_table(self) -> str:
+        return f"{self.database}.value_sketches"
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
