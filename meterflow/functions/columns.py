@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # JSON type can be checked before it is turned into a number.
 ANSWER_TYPE = "struct<timestamp: string, reportingGroup: string, locationName: string, value: variant>"
 
+# A double quote inside of a JSON string, with the backslashes before its own one.
+_QUOTE_IN_STRING = r'((?<!\\)(?:\\\\)*)\\(?:"|u0022)'
+
 # JSON number types as `schema_of_variant` names them.
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
@@ -70,14 +73,18 @@ def answer_array(body: Column) -> Column:
     element, not the body, must stay within a VARIANT's size.  If an object repeats a
     key, that element alone becomes NULL.
     """
-    # A second array behind the body shows whether the body ended with its own bracket.
-    closed = F.concat(F.lit("["), body, F.lit(',["end"]]'))
 
-    def elements(kind: str) -> Column:
-        parsed = F.array(F.from_json(closed, f"array<array<{kind}>>"))
+    def elements(text: Column, kind: str) -> Column:
+        # A second array behind the body shows whether the body ended with its own bracket.
+        parsed = F.array(F.from_json(F.concat(F.lit("["), text, F.lit(',["end"]]')), f"array<array<{kind}>>"))
         return F.transform(parsed, lambda p: F.when(F.size(p) == 2, p[0]))[0]
 
-    return F.coalesce(elements("variant"), F.transform(elements("string"), F.try_parse_json))
+    # As texts, an object and a string that holds an object look alike.  Without the
+    # double quotes inside of strings, only the object itself is still one.
+    unquoted = F.regexp_replace(body, _QUOTE_IN_STRING, "$1'")
+    is_object = lambda text: F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
+    one_by_one = F.zip_with(elements(body, "string"), elements(unquoted, "string"), lambda text, plain: F.when(is_object(plain), F.try_parse_json(text)))
+    return F.coalesce(elements(body, "variant"), one_by_one)
 
 
 def element_fields(element: Column) -> Column:

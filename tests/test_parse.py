@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -115,3 +116,16 @@ def test_body_larger_than_one_variant(spark):
     responses = spark.createDataFrame([row], RESPONSE_SCHEMA)
     long = responses.withColumn("body", F.concat(F.lit("["), F.repeat(F.concat("body", F.lit(",")), 299), "body", F.lit("]")))
     assert parse.parse_readings(long).count() == 300
+
+
+def test_text_that_holds_an_object_is_no_reading(spark):
+    # Made-up answer: beside an object that repeats a key, strings hold what looks like readings.
+    reading = {"timestamp": "2024-01-16", "reportingGroup": "Heat", "locationName": 'The "Hall" \\', "value": 1.5}
+    repeated = json.dumps(reading)[:-1] + ', "value": 2}'
+    inner = json.dumps(json.dumps(reading))
+    strings = [inner, inner.replace('\\"', "\\u0022"), json.dumps("{}"), json.dumps("a \\"), json.dumps('"')]
+    body = f"[{', '.join([repeated, json.dumps(reading), *strings, '5', json.dumps(reading)])}]"
+    responses = _responses(spark).where("responseId = 2").withColumn("body", F.lit(body))
+    found = parse.answer_elements(responses).orderBy("position").collect()
+    assert [r.reason for r in found] == ["bad_date", None, *["bad_date"] * 6, None]
+    assert [(r.locationName, r.Value) for r in found if r.reason is None] == [('The "Hall" \\', 1.5)] * 2
