@@ -80,9 +80,22 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+# Repeated response ids that every task may hold.
+HELD_IDS = 1_000_000
+
+
 def dedupe_responses(responses: DataFrame) -> DataFrame:
-    """One row per responseId; copies of a landed row are identical, so any copy serves."""
-    return responses.dropDuplicates(["responseId"])
+    """One row per responseId; copies of a landed row are identical, so any copy serves.
+
+    Few responses land twice.  Their ids are found first, and only their rows are
+    shuffled; all others stay where they are read, with their long bodies.
+    """
+    repeated = responses.groupBy("responseId").count().where(F.col("count") > 1).select("responseId").checkpoint()
+    if repeated.count() > HELD_IDS:
+        return responses.dropDuplicates(["responseId"])
+    ids = F.broadcast(repeated)
+    once = responses.join(ids, "responseId", "left_anti")
+    return once.unionByName(responses.join(ids, "responseId", "left_semi").dropDuplicates(["responseId"]))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
