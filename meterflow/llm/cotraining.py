@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from meterflow.llm.memory import release_memory
+from meterflow.llm.memory import releasing
 from meterflow.llm.storage import materialize
 
 #: Hashed features of a view.
@@ -121,8 +121,8 @@ def view_scores(text_view: View, page_view: View):
     """A function of the view columns that gives both views' log-odds."""
 
     @F.arrow_udf(StructType([StructField("by_text", DoubleType()), StructField("by_page", DoubleType())]))
+    @releasing
     def scores(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
-        release_memory()
         by_text = [text_view.log_odds(text_features(t.as_py())) for t in text]
         by_page = [page_view.log_odds(page_features(*row)) for row in zip(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist())]
         return pa.StructArray.from_arrays([pa.array(by_text, pa.float64()), pa.array(by_page, pa.float64())], ["by_text", "by_page"])
@@ -155,6 +155,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 8_000,
     chosen = ids.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     @F.arrow_udf(StructType([StructField("text", ArrayType(IntegerType())), StructField("page", ArrayType(IntegerType()))]))
+    @releasing
     def features(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
         pages = [page_features(*row) for row in zip(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist())]
         return pa.StructArray.from_arrays([pa.array([text_features(t.as_py()) for t in text], pa.list_(pa.int32())), pa.array(pages, pa.list_(pa.int32()))], ["text", "page"])

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from meterflow.llm.memory import releasing
+from meterflow.llm.storage import materialize
+
 #: Words in a window; a window found again in its text marks all its words as repeated.
 WINDOW = 5
 
@@ -56,6 +59,7 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 
 @F.arrow_udf(_TYPE)
+@releasing
 def measures(texts: pa.Array) -> pa.Array:
     columns = zip(*(measure(text.as_py()) for text in texts)) if len(texts) else [[]] * len(_MEASURES)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], _MEASURES)
@@ -106,6 +110,8 @@ def apply_quality_rules(
         "rules", F.struct("rules.*", base.alias("base_failed"), (base | other).alias("failed"), key.alias("host"))
     )
     rates = host_failure_rates(measured.select("rules.host", "rules.failed"), "host", "failed").select(F.struct("host", "host_rate").alias("_host"))
+    # As a table of known size, the rates can go to the documents instead of all texts to their host.
+    rates = materialize(rates, "host-rates")
     joined = measured.join(rates, F.col("rules.host") == F.col("_host.host"))
     kept = ~m("failed") & (F.col("_host.host_rate") <= max_host_rate)
     return joined.withColumn("rules", F.struct("rules.*", F.col("_host.host_rate"), kept.alias("kept"))).drop("_host")

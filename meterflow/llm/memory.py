@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import ctypes
+from collections.abc import Callable
+from functools import wraps
 
 import pyarrow as pa
 
@@ -17,3 +19,16 @@ def release_memory() -> None:
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
     if trim:
         trim(0)
+
+
+def releasing(function: Callable) -> Callable:
+    """The same function of a batch, which gives its memory back when it is done."""
+
+    @wraps(function)
+    def done(*columns: pa.Array) -> pa.Array:
+        try:
+            return function(*columns)
+        finally:
+            release_memory()
+
+    return done

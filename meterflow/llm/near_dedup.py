@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from meterflow.llm.components import connected_components
-from meterflow.llm.memory import release_memory
+from meterflow.llm.memory import releasing
 from meterflow.llm.storage import materialize
 
 #: Words per shingle.
@@ -131,12 +131,12 @@ def similarity(one: str | None, other: str | None) -> float:
 
 
 @F.arrow_udf(BinaryType())
+@releasing
 def signatures(texts: pa.Array) -> pa.Array:
     found: list[bytes] = []
     for at in range(0, len(texts), SIGNED_TOGETHER):
         part = texts.slice(at, SIGNED_TOGETHER).to_pylist()
         found += [row.tobytes() for row in dart_signatures(*weighted_shingles(part), BANDS * ROWS)]
-    release_memory()
     return pa.array(found, pa.binary())
 
 
@@ -147,17 +147,17 @@ def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(DoubleType())
+@releasing
 def exact_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
-    release_memory()
     pairs = list(zip(one.to_pylist(), other.to_pylist()))
     shingles = {text: weighted_shingles([text])[:2] for text in {text for pair in pairs for text in pair}}
     return pa.array([set_similarity(*shingles[a], *shingles[b]) for a, b in pairs], pa.float64())
 
 
 @F.arrow_udf(ArrayType(LongType()))
+@releasing
 def numbered_shingles(texts: pa.Array) -> pa.Array:
     """Each text's shingles, repeated ones told apart by their number, so that weighted sets become plain ones."""
-    release_memory()
     found = []
     for text in texts.to_pylist():
         shingles, weights, _ = weighted_shingles([text])
