@@ -187,20 +187,22 @@ def _view_columns():
     return [F.col("text").cast("string"), F.col("lang").cast("string"), F.col("source").cast("string"), F.col("n_chars").cast("long")]
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """Add a struct `quality`: log-odds by text and by page, the probability that the document is good, and `accepted`.
+def score_quality(docs: DataFrame, model: QualityModel | None, into: str = "quality") -> DataFrame:
+    """Add a struct named `into`: log-odds by text and by page, the probability that the document is good, and `accepted`.
 
     The two views' log-odds add up, less the prior that both contain.  Without a model
     nothing is known against any document: the probability is NULL and all are accepted.
-    NULL columns are features of their own, and other columns stay as they are.
+    NULL columns are features of their own, repeated rows are scored alike, texts of any
+    length are read whole, and an empty table gives no rows.  Other columns stay as they
+    are, but for one that is already named `into`.
     """
     if model is None:
         nothing = F.lit(None).cast("double")
-        return docs.withColumn("quality", F.struct(nothing.alias("by_text"), nothing.alias("by_page"), nothing.alias("probability"), F.lit(True).alias("accepted")))
+        return docs.withColumn(into, F.struct(nothing.alias("by_text"), nothing.alias("by_page"), nothing.alias("probability"), F.lit(True).alias("accepted")))
 
-    both = 1 / (1 + F.exp(-(F.col("quality.by_text") + F.col("quality.by_page") - F.lit(model.prior))))
-    scored = docs.withColumn("quality", view_scores(model.text, model.page)(*_view_columns())).withColumn("quality", F.struct("quality.*", both.alias("probability")))
-    return scored.withColumn("quality", F.struct("quality.*", (F.col("quality.probability") >= 0.5).alias("accepted")))
+    both = 1 / (1 + F.exp(-(F.col(f"{into}.by_text") + F.col(f"{into}.by_page") - F.lit(model.prior))))
+    scored = docs.withColumn(into, view_scores(model.text, model.page)(*_view_columns())).withColumn(into, F.struct(f"{into}.*", both.alias("probability")))
+    return scored.withColumn(into, F.struct(f"{into}.*", (F.col(f"{into}.probability") >= 0.5).alias("accepted")))
 
 
 def classified_documents(spark, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from meterflow.llm.columns import unused_name
 from meterflow.llm.memory import releasing
 from meterflow.llm.storage import materialize
 
@@ -87,9 +88,10 @@ def host_failure_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
 
 
 def apply_quality_rules(
-    docs: DataFrame, host: str = "source", text: str = "text", max_symbols: float = 0.3, max_duplicate_lines: float = 0.3, max_host_rate: float = 0.5
+    docs: DataFrame, host: str = "source", text: str = "text", max_symbols: float = 0.3, max_duplicate_lines: float = 0.3, max_host_rate: float = 0.5,
+    into: str = "rules",
 ) -> DataFrame:
-    """Add a struct `rules` to each row: its measures, its failures and the verdict `kept`.
+    """Add a struct named `into` to each row: its measures, its failures and the verdict `kept`.
 
     A document fails the basic rules with under 10 words or over 20% of its words in
     repeated windows, and the others with more than `max_symbols` symbols per word or
@@ -100,21 +102,23 @@ def apply_quality_rules(
 
     The text is measured twice, so that nothing but counts per host is shuffled.
     NULL texts count as empty and fail; rows with a NULL host form one host; repeated
-    rows count each; other columns stay as they are; an empty table gives no rows.
+    rows count each; an empty table gives no rows; texts of any length are measured whole.
+    Other columns stay as they are, but for one that is already named `into`.
     """
-    m = lambda name: F.col(f"rules.{name}")
+    found = unused_name(docs, "host_found")
+    m = lambda name: F.col(f"{into}.{name}")
     base = (m("n_words") < 10) | (100 * m("n_repeat_words") > 20 * m("n_words"))
     other = (m("n_symbols") > max_symbols * m("n_words")) | (m("dup_line_chars") > max_duplicate_lines * m("word_chars"))
     key = F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit(""))
-    measured = docs.withColumn("rules", measures(F.col(text).cast("string"))).withColumn(
-        "rules", F.struct("rules.*", base.alias("base_failed"), (base | other).alias("failed"), key.alias("host"))
+    measured = docs.withColumn(into, measures(F.col(text).cast("string"))).withColumn(
+        into, F.struct(f"{into}.*", base.alias("base_failed"), (base | other).alias("failed"), key.alias("host"))
     )
-    rates = host_failure_rates(measured.select("rules.host", "rules.failed"), "host", "failed").select(F.struct("host", "host_rate").alias("_host"))
+    rates = host_failure_rates(measured.select(f"{into}.host", f"{into}.failed"), "host", "failed").select(F.struct("host", "host_rate").alias(found))
     # As a table of known size, the rates can go to the documents instead of all texts to their host.
     rates = materialize(rates, "host-rates")
-    joined = measured.join(rates, F.col("rules.host") == F.col("_host.host"))
-    kept = ~m("failed") & (F.col("_host.host_rate") <= max_host_rate)
-    return joined.withColumn("rules", F.struct("rules.*", F.col("_host.host_rate"), kept.alias("kept"))).drop("_host")
+    joined = measured.join(rates, m("host") == F.col(f"{found}.host"))
+    kept = ~m("failed") & (F.col(f"{found}.host_rate") <= max_host_rate)
+    return joined.withColumn(into, F.struct(f"{into}.*", F.col(f"{found}.host_rate"), kept.alias("kept"))).drop(found)
 
 
 def judged_documents(spark, sf_dir: str) -> DataFrame:
