@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.llm.columns import unused_name
 from meterflow.llm.cotraining import score_quality, train_quality_model
 from meterflow.llm.host_rules import apply_quality_rules
 from meterflow.llm.mixing import repeat_documents
@@ -16,13 +17,15 @@ from meterflow.llm.storage import shared_folder
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, as does their host."""
-    return apply_quality_rules(docs).where("rules.kept").select(*docs.columns)
+    rules = unused_name(docs, "rules")
+    return apply_quality_rules(docs, into=rules).where(f"{rules}.kept").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, takes for good and not toxic."""
     model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model).where("quality.accepted").select(*docs.columns)
+    quality = unused_name(docs, "quality")
+    return score_quality(docs, model, into=quality).where(f"{quality}.accepted").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each writes its result to shared storage for the next."""
+    """Apply all stages to the documents; each writes its result to shared storage for the next.
+
+    Each stage works on all that its predecessor kept.  Documents without text fail the
+    first stage; those without a doc_id pass like others; of repeated rows one stays; texts
+    of any length are used whole; an empty table gives no sequences.  Columns that the
+    stages do not know keep their names and values until packing.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = shared_folder(spark, "pipeline")
     for number, (_, stage) in enumerate(STAGES):
