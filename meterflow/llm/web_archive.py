@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -20,7 +22,7 @@ from meterflow.llm.storage import materialize, shared_folder
 #: Payload bytes after which a task begins its next archive.
 ARCHIVE_BYTES = 256_000_000
 
-_RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+_RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary, url string"
 
 
 def open_store(uri: str):
@@ -30,6 +32,13 @@ def open_store(uri: str):
     return fs.FileSystem.from_uri(uri) if ":" in uri.split("/")[0] else (fs.LocalFileSystem(), uri)
 
 
+def sort_key(url: str) -> str:
+    """The key that indexes of web archives are sorted by: the host from its end, then the path."""
+    address = url.partition("://")[2].lower()
+    host, slash, path = address.partition("/")
+    return ",".join(reversed(host.removeprefix("www.").split("."))) + f"){slash or '/'}{path}".replace(" ", "%20")
+
+
 class ArchiveWriter:
     """One ZIP file with a stored member of gzipped WARC records and a stored index of them.
 
@@ -70,15 +79,15 @@ class ArchiveWriter:
         head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in [*fields, ("Content-Length", len(block))]) + "\r\n"
         pack = zlib.compressobj(6, zlib.DEFLATED, 31)
         record = pack.compress(head.encode() + block + b"\r\n\r\n") + pack.flush()
-        self.index.append({"url": target, "offset": self.at - self.data_start, "length": len(record)})
+        entry = {"url": target, "digest": f"sha1:{digest}", "filename": self.MEMBERS[0].rpartition("/")[2], "offset": str(self.at - self.data_start), "length": str(len(record))}
+        self.index.append(f"{sort_key(target)} 19700101000000 {json.dumps(entry)}\n".encode())
         self.crc = zlib.crc32(record, self.crc)
         self._write(record)
 
     def close(self) -> None:
         self._end()
         self._begin(self.MEMBERS[1])
-        for entry in self.index:
-            line = json.dumps(entry).encode() + b"\n"
+        for line in sorted(self.index):
             self.crc = zlib.crc32(line, self.crc)
             self._write(line)
         self._end()
@@ -130,18 +139,66 @@ def stored_members(file) -> dict[str, tuple[int, int]]:
     return members
 
 
+def indexed_ranges(file, members: dict[str, tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """First byte and length of every record that the archive's indexes list.
+
+    Index lines end in a JSON object with offset, length and, where there are several
+    members with records, filename.
+    """
+    archives = {name.rpartition("/")[2]: at for name, (at, _) in members.items() if is_archive(name)}
+    for name, (at, size) in members.items():
+        if not name.endswith((".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")):
+            continue
+        file.seek(at)
+        lines = file.read(size)
+        for line in (gzip.decompress(lines) if name.endswith(".gz") else lines).splitlines():
+            if (start := line.find(b"{")) >= 0 and "offset" in (entry := json.loads(line[start:])):
+                first = archives[entry["filename"]] if "filename" in entry else min(archives.values())
+                yield first + int(entry["offset"]), int(entry["length"])
+
+
+def scanned_records(file, at: int, size: int) -> Iterator[bytes]:
+    """Every record of a gzipped member without an index, one gzip stream each."""
+    file.seek(at)
+    unread, rest = size, b""
+    while unread or rest:
+        stream, record = zlib.decompressobj(31), []
+        while not stream.eof:
+            if not rest:
+                rest = file.read(min(unread, 1 << 20))
+                unread -= len(rest)
+                if not rest:
+                    raise ValueError("a record ends before its gzip stream does")
+            record.append(stream.decompress(rest))
+            rest = stream.unused_data
+        yield b"".join(record)
+
+
+def is_archive(name: str) -> bool:
+    return name.endswith((".warc.gz", ".warc"))
+
+
 def read_records(file) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and HTTP message of each indexed record, read by its range alone."""
+    """Header fields and HTTP message of each record that holds or revisits a page.
+
+    Records are read by their ranges alone where the archive has an index, and one after
+    the other where it has none.
+    """
     members = stored_members(file)
-    start, size = members[ArchiveWriter.MEMBERS[1]]
-    file.seek(start)
-    first = members[ArchiveWriter.MEMBERS[0]][0]
-    for line in file.read(size).splitlines():
-        entry = json.loads(line)
-        file.seek(first + entry["offset"])
-        head, _, block = zlib.decompress(file.read(entry["length"]), 31).partition(b"\r\n\r\n")
+
+    def ranges() -> Iterator[bytes]:
+        for at, length in found:
+            file.seek(at)
+            data = file.read(length)
+            yield zlib.decompress(data, 31) if data[:2] == b"\x1f\x8b" else data
+
+    found = sorted(set(indexed_ranges(file, members)))
+    scanned = (record for name, place in members.items() if name.endswith(".warc.gz") for record in scanned_records(file, *place))
+    for record in ranges() if found else scanned:
+        head, _, block = record.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        yield fields, block[: int(fields["Content-Length"])]
+        if fields["WARC-Type"] in ("response", "revisit"):
+            yield fields, block[: int(fields["Content-Length"])]
 
 
 def payload_digest(payload: bytes) -> str:
@@ -194,13 +251,15 @@ def read_archives(paths: DataFrame) -> DataFrame:
     """The records of the archives at `paths`, one task per group of files.
 
     Returns page_id, payload_bytes and payload_digest of the full payload, record_type,
-    refers_to, and the payload itself, which is NULL for revisits.
+    refers_to, the payload itself, which is NULL for revisits, and its url.  Archives from
+    elsewhere can be read too: their records have no page_id, and a revisit that does not
+    tell its payload's length has none.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-        schema = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()])))
-        number = lambda field: int(field[len("<urn:page:") : -1]) if field and field != "<urn:page:>" else None
+        names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload", "url"]
+        schema = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.string()])))
+        number = lambda field: int(field[len("<urn:page:") : -1]) if field and field.startswith("<urn:page:") and field != "<urn:page:>" else None
         for path in (value.as_py() for batch in batches for value in batch.column(0)):
             store, place = open_store(path)
             rows = []
@@ -208,9 +267,10 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 for fields, block in read_records(file):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     held = fields["WARC-Type"] == "response"
-                    size = len(payload) if held else int(http.rpartition(b": ")[2])
+                    told = re.search(rb"(?im)^content-length: *(\d+)", http)
+                    size = len(payload) if held else int(told[1]) if told else None
                     digest = payload_digest(payload) if held else fields["WARC-Payload-Digest"].removeprefix("sha1:")
-                    rows.append((number(fields["WARC-Record-ID"]), size, digest, fields["WARC-Type"], number(fields.get("WARC-Refers-To")), payload if held else None))
+                    rows.append((number(fields["WARC-Record-ID"]), size, digest, fields["WARC-Type"], number(fields.get("WARC-Refers-To")), payload if held else None, fields.get("WARC-Target-URI")))
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                         rows = []
@@ -224,4 +284,4 @@ def read_archives(paths: DataFrame) -> DataFrame:
 def archived_pages(spark, sf_dir: str) -> DataFrame:
     """All pages, written to archives and read back from them."""
     archives = write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), shared_folder(spark, "web-archives"))
-    return read_archives(archives).drop("payload")
+    return read_archives(archives).drop("payload", "url")
