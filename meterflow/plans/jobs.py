@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import null_safe_equal
-from meterflow.operators import audit, cleanse, fingerprints, histories, incremental, parse, quality, report, unusual
+from meterflow.operators import audit, cleanse, fingerprints, histories, incremental, parse, quality, report, series, unusual
 from meterflow.plans.workspace import Warehouse, fresh_path
 from meterflow.schemas import FACT_COLUMNS, FACT_KEY, PROPERTY_COLUMNS, PROPERTY_KEY, PROPERTY_VALUE_LIMIT, READING_COLUMNS
 from meterflow.sources import register, tables
@@ -287,6 +287,20 @@ def history_of(spark: SparkSession, code: str | None, location: str | None, ware
     return records.where(F.col("propertyCode").eqNullSafe(asked[0]) & F.col("locationName").eqNullSafe(asked[1])).drop("propertyKey")
 
 
+VERSIONS_DDL = (
+    "propertyCode STRING, locationName STRING, EnergyType STRING, version INT, Value DOUBLE, "
+    "validFrom TIMESTAMP, validTo TIMESTAMP, recordedDate DATE"
+)
+
+
+def build_versions(spark: SparkSession, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write every version of each daily reading to its table, by day, and return it."""
+    tables.create_table(spark, warehouse.versions_table, VERSIONS_DDL, ["recordedDate"])
+    versions = series.reading_versions(parse.element_readings(responses))
+    tables.overwrite_table(versions, warehouse.versions_table, partition_hint=["recordedDate"])
+    return spark.table(tables.quote(warehouse.versions_table)).select(*versions.columns)
+
+
 def publish_dir(spark: SparkSession) -> str:
     """A fresh shared folder for published reports."""
     return fresh_path(spark, "report")
@@ -315,7 +329,7 @@ def backfill_missing_days(
     from meterflow.sources import http, landing
 
     policy = policy or http.RetryPolicy()
-    series = ["runId", "propertyCode", "locationName", "EnergyType", "missingDate"]
+    wanted = ["runId", "propertyCode", "locationName", "EnergyType", "missingDate"]
     missing = run_views.missing_days(element_readings).checkpoint()
     remaining = missing
     found = None
@@ -334,18 +348,18 @@ def backfill_missing_days(
                 "runId", "propertyCode", "locationName", "EnergyType",
                 F.col("recordedDate").alias("missingDate"), "Value",
             )
-            .dropDuplicates(series)
+            .dropDuplicates(wanted)
         )
-        cond = null_safe_equal("m", "g", series)
+        cond = null_safe_equal("m", "g", wanted)
         delivered = (
             remaining.alias("m").join(got.alias("g"), cond, "inner")
-            .select(*[F.col(f"m.{c}").alias(c) for c in series], F.col("g.Value").alias("Value"))
+            .select(*[F.col(f"m.{c}").alias(c) for c in wanted], F.col("g.Value").alias("Value"))
             .withColumn("deliveredInRound", F.lit(round_no))
             .checkpoint()
         )
         found = delivered if found is None else found.unionByName(delivered)
         remaining = remaining.alias("m").join(delivered.alias("g"), cond, "left_anti").checkpoint()
     undelivered = remaining.select(
-        *series, F.lit(None).cast("double").alias("Value"), F.lit(None).cast("int").alias("deliveredInRound")
+        *wanted, F.lit(None).cast("double").alias("Value"), F.lit(None).cast("int").alias("deliveredInRound")
     )
     return undelivered if found is None else found.unionByName(undelivered)

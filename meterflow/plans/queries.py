@@ -8,11 +8,12 @@ the shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import audit, cleanse, incremental, keys, parse, quality, report, requests, runs
+from meterflow.operators import audit, cleanse, incremental, keys, parse, quality, report, requests, runs, series, unusual
 from meterflow.plans import jobs, sync
 from meterflow.plans.workspace import fresh_path, new_warehouse
 from meterflow.streaming import responses as streams
@@ -27,6 +28,7 @@ from meterflow.schemas import (
     RESPONSE_SCHEMA,
 )
 from meterflow.sources import tables
+from meterflow.sources.register import floor_areas
 
 DEFAULT_RUN = 202611291
 FIRST_RUN = 202609061
@@ -268,6 +270,31 @@ def sync_changed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync.sync_days(spark, wh.fact_table, copy, wh.fingerprints_table)
 
 
+def daily_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unusual.daily_values(stored_energy(spark, tables_dir))
+
+
+def complete_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A value for every day of each stored series, missing days estimated from their neighbours."""
+    return series.complete_series(daily_values(spark, tables_dir))
+
+
+def energy_use_per_floor_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average daily energy use of each building, also per unit of its floor area."""
+    areas = floor_areas(tables.read_parquet_table(spark, tables_dir, "register_files"))
+    return series.use_per_area(daily_values(spark, tables_dir), areas)
+
+
+def build_reading_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each daily reading with the time it was valid."""
+    return jobs.build_versions(spark, fetch_responses(spark, tables_dir), new_warehouse(spark))
+
+
+def forecast_energy_use(spark: SparkSession, tables_dir: str, last_day: dt.date = dt.date(2026, 8, 30)) -> DataFrame:
+    """Expected daily energy use of each series for the fortnight after `last_day`."""
+    return series.forecast_use(daily_values(spark, tables_dir), last_day)
+
+
 def unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings far outside what their series usually shows on that day of the week."""
     return jobs.find_unusual(spark, _seeded(spark, tables_dir))

@@ -81,6 +81,10 @@ class Warehouse:
     def sketches_table(self) -> str:
         return f"{self.database}.value_sketches"
 
+    @property
+    def versions_table(self) -> str:
+        return f"{self.database}.reading_versions"
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions import answer_array
+from meterflow.functions import answer_array, value_is_number
 from meterflow.schemas import REGISTER_SCHEMA
 
 
@@ -43,6 +43,15 @@ def delivered_rows(files: DataFrame) -> DataFrame:
     return found.where("row IS NOT NULL").select("fileId", "row.*")
 
 
+def floor_areas(files: DataFrame) -> DataFrame:
+    """The greatest positive floorArea that the delivered objects give each locationName."""
+    found = files.select(F.explode(_objects(F.col("content"))).alias("element"))
+    found = found.select(F.col("element").try_cast("struct<locationName: string, floorArea: variant>").alias("row"))
+    area = F.when(value_is_number(F.col("row.floorArea")), F.col("row.floorArea").try_cast("double"))
+    areas = found.select("row.locationName", area.alias("floorArea")).where("locationName IS NOT NULL AND floorArea > 0")
+    return areas.groupBy("locationName").agg(F.max("floorArea").alias("floorArea"))
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files whose text is missing, broken off or otherwise not one JSON document."""
     return files.where(_objects(F.col("content")).isNull())
