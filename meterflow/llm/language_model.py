@@ -19,8 +19,8 @@ from meterflow.llm.storage import materialize
 #: Tokens after which a task begins its next block of documents.
 BLOCK_TOKENS = 1_000_000
 
-#: Words of at most SHORT bytes are frequent contexts, whose followers are spread over SPREAD shards.
-SHORT, SPREAD = 4, 16
+#: Words that make up this share of the tokens are frequent contexts, whose followers are spread over SPREAD shards.
+FREQUENT, SPREAD = 0.001, 16
 
 #: Count taken from each pair of words that was seen, for words that never followed.
 DISCOUNT = 0.75
@@ -117,9 +117,11 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
 
     def block() -> pd.DataFrame:
         words = np.array([xxhash.xxh64_intdigest(w) for w in places], np.uint64)
-        short = np.array([len(w) <= SHORT for w in places], np.uint8)
+        every = np.concatenate(tokens)
+        counts = np.bincount(every, minlength=len(words))
+        often = np.flatnonzero(counts >= max(2, FREQUENT * total))  # at most 1 / FREQUENT words
         ids, lengths, held = zip(*docs)
-        return pd.DataFrame({"block": [number], "words": [words.tobytes()], "short": [short.tobytes()], "tokens": [np.concatenate(tokens).tobytes()],
+        return pd.DataFrame({"block": [number], "words": [words.tobytes()], "often": [dict(zip(words[often].view(np.int64).tolist(), counts[often].tolist()))], "tokens": [every.tobytes()],
                              "doc_ids": [list(ids)], "lengths": [list(lengths)], "held_out": [list(held)]})
 
     for batch in batches:
@@ -138,8 +140,9 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
 class Pairs:
     """A block's distinct pairs of following words, by shard and context."""
 
-    def __init__(self, row, shards: int):
-        self.words, short = np.frombuffer(row.words, np.uint64), np.frombuffer(row.short, np.uint8).astype(bool)
+    def __init__(self, row, shards: int, frequent: np.ndarray):
+        self.words = np.frombuffer(row.words, np.uint64)
+        wide = np.isin(self.words, frequent)
         self.tokens = np.frombuffer(row.tokens, np.uint32).astype(np.int64)
         before = np.append(0, self.tokens[:-1])  # a document follows the end of another
         pairs, self.pair_of = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
@@ -149,13 +152,13 @@ class Pairs:
         context, follower = np.divmod(pairs, len(self.words))
         total = np.bincount(self.tokens, train, len(self.words)).astype(np.uint32)
         spread = np.uint64(min(SPREAD, shards))
-        salt = np.where(short[context], self.words[follower] % spread, 0).astype(np.uint64)
+        salt = np.where(wide[context], self.words[follower] % spread, 0).astype(np.uint64)
         shard = ((self.words[context] % np.uint64(shards) + salt) % np.uint64(shards)).astype(np.int64)
         self.order = np.lexsort((self.words[context], shard))
         self.context, self.follower, self.count, self.shard = context[self.order], follower[self.order], count[self.order], shard[self.order]
         # Every shard that may hold followers of a context gets the context's total.
-        word = np.concatenate([np.arange(len(self.words)), np.repeat(np.flatnonzero(short), int(spread) - 1)])
-        step = np.concatenate([np.zeros(len(self.words), np.uint64), np.tile(np.arange(1, int(spread), dtype=np.uint64), int(short.sum()))])
+        word = np.concatenate([np.arange(len(self.words)), np.repeat(np.flatnonzero(wide), int(spread) - 1)])
+        step = np.concatenate([np.zeros(len(self.words), np.uint64), np.tile(np.arange(1, int(spread), dtype=np.uint64), int(wide.sum()))])
         at = ((self.words[word] % np.uint64(shards) + step) % np.uint64(shards)).astype(np.int64)
         order = np.lexsort((self.words[word], at))
         self.word, self.word_shard, self.first = word[order], at[order], (step == 0)[order]
@@ -165,6 +168,8 @@ class Pairs:
         pair_ends, word_ends = (np.searchsorted(s, np.arange(shards + 1)) for s in (self.shard, self.word_shard))
         for shard in range(shards):
             p, w = slice(*pair_ends[shard : shard + 2]), slice(*word_ends[shard : shard + 2])
+            if w.start == w.stop:  # so a block sends no more rows than it has different words
+                continue
             contexts = self.words[self.word[w]]
             place = np.searchsorted(contexts, self.words[self.context[p]])
             yield {"shard": shard, "block": block, "contexts": contexts.tobytes(), "totals": self.total[w].tobytes(), "first": self.first[w].astype(np.uint8).tobytes(),
@@ -178,13 +183,13 @@ def answer_shard(asked: pd.DataFrame) -> pd.DataFrame:
     contexts, totals, first = read("contexts", np.uint64), read("totals", np.uint32), read("first", np.uint8)
     followers, counts, per = read("followers", np.uint32), read("counts", np.uint32), read("per_context", np.uint32)
     known, place = np.unique(np.concatenate(contexts), return_inverse=True)
-    total = np.bincount(place, np.concatenate(totals), len(known)).astype(np.uint32)
+    total = np.bincount(place, np.concatenate(totals), len(known)).astype(np.uint64)
     places = np.split(place, np.cumsum([len(c) for c in contexts])[:-1])
     owners = [np.repeat(p, n) for p, n in zip(places, per)]
     seen = np.concatenate(counts) > 0
     key = ((np.concatenate(owners).astype(np.uint64) << np.uint64(32)) | np.concatenate(followers))[seen]
     order = np.argsort(key)
-    key, number = key[order], np.concatenate(counts)[seen][order]
+    key, number = key[order], np.concatenate(counts)[seen][order].astype(np.uint64)
     new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
     number = np.add.reduceat(number, new) if len(key) else number
     key = key[new]
@@ -203,8 +208,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     token's probability is its discounted share among what followed the word before it,
     plus its overall smoothed share, weighed by how many different words followed.
 
-    Blocks of documents send their distinct word pairs to shards by the first word; a
-    shard counts them over all blocks, keeps them in a compact trie and answers each
+    Blocks of documents send their distinct word pairs to shards by the first word, those
+    of very frequent words spread by the second; a shard counts them over all blocks, keeps them in a compact trie and answers each
     block's pairs from it, and the blocks add up their documents.  The number of shards
     grows with the corpus.  Returns doc_id, held_out, n_tokens, n_known, train_tokens,
     base_score (single tokens with half a count added) and score, both log10.
@@ -214,25 +219,29 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("text").cast("string").alias("text"))
     encode = lambda batches: (pa.RecordBatch.from_pandas(b, schema=schema) for b in encode_blocks(batches))
-    schema = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("words", "short", "tokens")), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
-    blocks = materialize(rows.mapInArrow(encode, "block long, words binary, short binary, tokens binary, doc_ids array<long>, lengths array<long>, held_out array<boolean>"), "token-blocks")
+    schema = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("words", "tokens")), ("often", pa.map_(pa.int64(), pa.int64())), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
+    blocks = materialize(rows.mapInArrow(encode, "block long, words binary, tokens binary, often map<long, long>, doc_ids array<long>, lengths array<long>, held_out array<boolean>"), "token-blocks")
     shards = blocks.count() // 2 + 1
+    # Few words make up so much of the corpus, whatever its size.
+    often = blocks.select(F.explode("often").alias("word", "n")).groupBy("word").agg(F.sum("n").alias("n"))
+    tokens = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    frequent = np.array([r.word for r in often.where(F.col("n") >= FREQUENT * tokens).collect()], np.int64).view(np.uint64)
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                yield pd.DataFrame(Pairs(row, shards).asked(row.block, shards))
+                yield pd.DataFrame(Pairs(row, shards, frequent).asked(row.block, shards))
 
-    asked = blocks.drop("doc_ids").mapInPandas(ask, "shard int, block long, contexts binary, totals binary, first binary, per_context binary, followers binary, counts binary")
+    asked = blocks.drop("doc_ids", "often").mapInPandas(ask, "shard int, block long, contexts binary, totals binary, first binary, per_context binary, followers binary, counts binary")
     answers = materialize(asked.groupBy("shard").applyInPandas(answer_shard, "block long, totals binary, distinct binary, codes binary, tokens long, words long, shard int"), "pair-answers")
     n_train, n_words = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
     def score(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row, found = block.iloc[0], found.sort_values("shard")
-        pairs = Pairs(row, shards)
+        pairs = Pairs(row, shards, frequent)
         join = lambda column, kind: np.frombuffer(b"".join(found[column]), kind)
         count, distinct = np.zeros(len(pairs.words)), np.bincount(pairs.word, join("distinct", np.uint32), len(pairs.words))
-        count[pairs.word] = join("totals", np.uint32)
+        count[pairs.word] = join("totals", np.uint64)
         single = (count + 0.5) / (n_train + 0.5 * (n_words + 1))
         code = join("codes", np.uint8).astype(float)
         rest = np.where(count > 0, DISCOUNT * distinct / np.maximum(count, 1), 1.0)
@@ -244,7 +253,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                              "base_score": add(np.log10(single)[pairs.tokens]), "score": add(likely[pairs.pair_of])})
 
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, result)
+    return blocks.drop("often").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, result)
 
 
 def scored_documents(spark, sf_dir: str) -> DataFrame:
