@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.numbering import number_rows
+from meterflow.llm.numbering import number_in_order, number_rows
 from meterflow.llm.storage import materialize
 from meterflow.llm.subset_sum import best_fill
 
@@ -82,9 +82,9 @@ def mix_sources(docs: DataFrame, weights: list[int], max_repeats: int = 3, seed:
         "mix-rows",
     )
     lengths = materialize(rows.groupBy("source_key", "source", "size").agg(F.count("*").alias("documents")), "mix-lengths")
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     sources = lengths.groupBy("source_key", "source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
-    sources = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
+    placed = number_in_order(sources, "source", "place")
+    sources = placed.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (F.col("place") % len(weights) + 1).cast("int"))).drop("place")
     targets = source_targets(materialize(sources, "mix-sources"), max_repeats).drop("source", "weight")
     fitted = lengths.join(targets, "source_key").groupBy("source_key").applyInPandas(fit_counts, "source_key string, size long, repeats int, extra long")
     plan = fitted.join(targets, "source_key")

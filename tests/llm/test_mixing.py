@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+from meterflow.llm import numbering
 from meterflow.llm.mixing import mix_sources
 
 
@@ -29,3 +30,11 @@ def test_sources_meet_their_targets_with_whole_documents(spark):
     again = mix_sources(docs.repartition(3), [1, 2, 3]).collect()
     assert sorted((str(r.doc_id), r.copies) for r in again) == sorted((str(r.doc_id), r.copies) for r in mixed)
     assert mix_sources(docs.limit(0), [1, 2, 3]).count() == 0
+
+
+def test_rows_are_numbered_in_order_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 7)
+    names = [f"s{i}" for i in range(60)] + ["ä", "Z", "", None]
+    rows = spark.createDataFrame([(n, 1) for n in random.Random(1).sample(names, len(names))], "name string, x int")
+    found = {r.place: r.name for r in numbering.number_in_order(rows, "name", "place").collect()}
+    assert [found[i] for i in range(len(names))] == sorted(names[:-1]) + [None]
