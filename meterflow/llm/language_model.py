@@ -5,6 +5,7 @@ from __future__ import annotations
 import mmap
 import tempfile
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,33 @@ def mapped(values: np.ndarray) -> np.ndarray:
         return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), values.dtype)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers with their first bytes together, then their second ones and so on, so that small ones compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def select_bits(words: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """The place of each word's set bit with this number, both counted from 0."""
+    pairs = words - ((words >> np.uint64(1)) & np.uint64(0x5555555555555555))
+    fours = (pairs & np.uint64(0x3333333333333333)) + ((pairs >> np.uint64(2)) & np.uint64(0x3333333333333333))
+    # Each byte of `upto` counts the bits up to its end; bytes that reach at most `number` lie before the bit.
+    upto = ((fours + (fours >> np.uint64(4))) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _ONES
+    number = number.astype(np.uint64)
+    byte = np.bitwise_count(((number * _ONES | _HIGH) - upto) & _HIGH).astype(np.uint64) * np.uint64(8)
+    before = ((upto << np.uint64(8)) >> byte) & np.uint64(0xFF)
+    return byte.astype(np.int64) + _SELECT[((words >> byte) & np.uint64(0xFF)).astype(np.int64), (number - before).astype(np.int64)]
+
+
+_ONES, _HIGH = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+#: The place of each set bit of every byte.
+_SELECT = np.array([([bit for bit in range(8) if byte >> bit & 1] + [0] * 8)[:8] for byte in range(256)], np.int64)
+
+
 class EliasFano:
     """A sorted sequence of numbers: low bits as they are, high bits in unary."""
 
@@ -52,16 +80,13 @@ class EliasFano:
         high = (values >> self.shift).astype(np.int64)
         bits = np.zeros((self.size + (top >> int(self.shift)) + 65) // 64 * 64, np.uint8)
         bits[high + np.arange(self.size)] = 1
-        self.bits = mapped(np.packbits(bits))
-        self.zeros = mapped(np.append(0, np.cumsum(64 - bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))))
+        self.gaps = mapped(~np.packbits(bits, bitorder="little").view("<u8"))
+        self.zeros = mapped(np.append(0, np.cumsum(np.bitwise_count(self.gaps), dtype=np.int64)))
 
     def _zero(self, number: np.ndarray) -> np.ndarray:
         """Place of the zero bit with each number, counted from 1; -1 for number 0."""
-        word = np.searchsorted(self.zeros, number, side="left") - 1
-        word = word.clip(0, len(self.zeros) - 2)
-        bits = 1 - np.unpackbits(self.bits.reshape(-1, 8)[word], axis=1)
-        inside = (np.cumsum(bits, axis=1, dtype=np.int16) < (number - self.zeros[word])[:, None]).sum(axis=1)
-        return np.where(number == 0, -1, 64 * word + inside)
+        word = (np.searchsorted(self.zeros, number, side="left") - 1).clip(0, len(self.gaps) - 1)
+        return np.where(number == 0, -1, 64 * word + select_bits(self.gaps[word], np.maximum(number - self.zeros[word] - 1, 0)))
 
     def successor(self, wanted: np.ndarray) -> np.ndarray:
         """The place of the first value of at least each wanted one's, within its high bits."""
@@ -121,7 +146,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         counts = np.bincount(every, minlength=len(words))
         often = np.flatnonzero(counts >= max(2, FREQUENT * total))  # at most 1 / FREQUENT words
         ids, lengths, held = zip(*docs)
-        return pd.DataFrame({"block": [number], "words": [words.tobytes()], "often": [dict(zip(words[often].view(np.int64).tolist(), counts[often].tolist()))], "tokens": [every.tobytes()],
+        return pd.DataFrame({"block": [number], "words": [words.tobytes()], "often": [dict(zip(words[often].view(np.int64).tolist(), counts[often].tolist()))], "tokens": [packed(every)],
                              "doc_ids": [list(ids)], "lengths": [list(lengths)], "held_out": [list(held)]})
 
     for batch in batches:
@@ -137,50 +162,71 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         yield block()
 
 
-class Pairs:
-    """A block's distinct pairs of following words, by shard and context."""
+def _mix(x: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    return x ^ (x >> np.uint64(33))
+
+
+class Grams:
+    """A block's distinct sequences of `order` words: contexts by name, and the words that follow them.
 
-    def __init__(self, row, shards: int, frequent: np.ndarray):
-        self.words = np.frombuffer(row.words, np.uint64)
-        wide = np.isin(self.words, frequent)
-        self.tokens = np.frombuffer(row.tokens, np.uint32).astype(np.int64)
-        before = np.append(0, self.tokens[:-1])  # a document follows the end of another
-        pairs, self.pair_of = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        lengths = np.array(row.lengths)
+    Contexts are sorted by a hash, whose range belongs to a shard.  One that ends in a
+    frequent word and is that word alone has SPREAD entries, which share its followers.
+    """
+
+    def __init__(self, row, frequent: np.ndarray, order: int):
+        self.words, tokens = np.frombuffer(row.words, np.uint64), unpacked(row.tokens, np.uint32).astype(np.int64)
+        self.tokens, width, lengths = tokens, len(self.words), np.array(row.lengths)
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        context, names = np.zeros(len(tokens), np.int64), np.zeros(1, np.uint64)
+        for back in range(1, order):  # before its first word, a document holds ends
+            earlier = np.where(place >= back, np.roll(tokens, back), 0)
+            known, context = np.unique(context * width + earlier, return_inverse=True)
+            names = _mix(names[known // width] * np.uint64(31) + self.words[known % width])
+        self.context_words = known % width if order == 2 else None
+        grams, self.gram_of = np.unique(context * width + tokens, return_inverse=True)
+        owner, follower = np.divmod(grams, width)
         train = np.repeat(~np.array(row.held_out, bool), lengths)
-        count = np.bincount(self.pair_of, train, len(pairs)).astype(np.uint32)
-        context, follower = np.divmod(pairs, len(self.words))
-        total = np.bincount(self.tokens, train, len(self.words)).astype(np.uint32)
-        spread = np.uint64(min(SPREAD, shards))
-        salt = np.where(wide[context], self.words[follower] % spread, 0).astype(np.uint64)
-        shard = ((self.words[context] % np.uint64(shards) + salt) % np.uint64(shards)).astype(np.int64)
-        self.order = np.lexsort((self.words[context], shard))
-        self.context, self.follower, self.count, self.shard = context[self.order], follower[self.order], count[self.order], shard[self.order]
-        # Every shard that may hold followers of a context gets the context's total.
-        word = np.concatenate([np.arange(len(self.words)), np.repeat(np.flatnonzero(wide), int(spread) - 1)])
-        step = np.concatenate([np.zeros(len(self.words), np.uint64), np.tile(np.arange(1, int(spread), dtype=np.uint64), int(wide.sum()))])
-        at = ((self.words[word] % np.uint64(shards) + step) % np.uint64(shards)).astype(np.int64)
-        order = np.lexsort((self.words[word], at))
-        self.word, self.word_shard, self.first = word[order], at[order], (step == 0)[order]
-        self.total = total[self.word]
+        count = np.bincount(self.gram_of, train, len(grams)).astype(np.uint32)
+        total = np.bincount(context, train, len(names)).astype(np.uint32)
+        # Contexts of several words are never that frequent.
+        wide = np.flatnonzero(np.isin(names, _mix(frequent))) if order == 2 else np.zeros(0, np.int64)
+        copies = np.arange(1, SPREAD, dtype=np.uint64)
+        entry = np.concatenate([np.arange(len(names)), np.repeat(wide, SPREAD - 1)])
+        copy = np.concatenate([np.zeros(len(names), np.uint64), np.tile(copies, len(wide))])
+        named = np.where(copy > 0, _mix(names[entry] + copy), names[entry])
+        sort = np.argsort(named, kind="stable")
+        self.names, self.entry, self.first, self.total = named[sort], entry[sort], copy[sort] == 0, total[entry[sort]]
+        at = np.empty(len(sort), np.int64)
+        at[sort] = np.arange(len(sort))
+        slot = at[owner]
+        if len(wide):
+            number = np.full(len(names), -1)
+            number[wide] = np.arange(len(wide))
+            part = (self.words[follower] % np.uint64(SPREAD)).astype(np.int64)
+            moved = np.flatnonzero((number[owner] >= 0) & (part > 0))
+            slot[moved] = at[len(names) + number[owner[moved]] * (SPREAD - 1) + part[moved] - 1]
+        self.order = np.argsort(slot, kind="stable")
+        self.slot, self.count, self.context_of = slot[self.order], count[self.order], context
+        self.follower = (self.words[follower[self.order]] >> np.uint64(32)).astype(np.uint32)
 
     def asked(self, block: int, shards: int) -> Iterator[dict]:
-        pair_ends, word_ends = (np.searchsorted(s, np.arange(shards + 1)) for s in (self.shard, self.word_shard))
-        for shard in range(shards):
-            p, w = slice(*pair_ends[shard : shard + 2]), slice(*word_ends[shard : shard + 2])
-            if w.start == w.stop:  # so a block sends no more rows than it has different words
-                continue
-            contexts = self.words[self.word[w]]
-            place = np.searchsorted(contexts, self.words[self.context[p]])
-            yield {"shard": shard, "block": block, "contexts": contexts.tobytes(), "totals": self.total[w].tobytes(), "first": self.first[w].astype(np.uint8).tobytes(),
-                   "per_context": np.bincount(place, minlength=len(contexts)).astype(np.uint32).tobytes(), "followers": (self.words[self.follower[p]] >> np.uint64(32)).astype(np.uint32).tobytes(), "counts": self.count[p].tobytes()}
+        """One message per shard that owns any of the contexts, so at most one per context."""
+        shard = (self.names >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
+        grams = np.searchsorted(self.slot, np.append(starts, len(shard)))
+        per = np.bincount(self.slot, minlength=len(self.names)).astype(np.uint32)
+        for start, end, g, h in zip(starts, np.append(starts[1:], len(shard)), grams, grams[1:]):
+            yield {"shard": int(shard[start]), "block": block, "contexts": packed(np.diff(self.names[start:end] >> np.uint64(16), prepend=np.uint64(0))), "totals": packed(self.total[start:end]),
+                   "first": packed(self.first[start:end]), "per_context": packed(per[start:end]), "followers": packed(self.follower[g:h]), "counts": packed(self.count[g:h])}
 
 
 def answer_shard(asked: pd.DataFrame) -> pd.DataFrame:
-    """Count one shard's pairs over all blocks, build its trie, and answer each block from it."""
+    """Count one shard's sequences over all blocks, build its trie, and answer each block from it."""
     asked = asked.sort_values("block")
-    read = lambda column, kind: [np.frombuffer(value, kind) for value in asked[column]]
-    contexts, totals, first = read("contexts", np.uint64), read("totals", np.uint32), read("first", np.uint8)
+    read = lambda column, kind: [unpacked(value, kind) for value in asked[column]]
+    contexts, totals, first = [np.cumsum(d) for d in read("contexts", np.uint64)], read("totals", np.uint32), read("first", np.bool_)
     followers, counts, per = read("followers", np.uint32), read("counts", np.uint32), read("per_context", np.uint32)
     known, place = np.unique(np.concatenate(contexts), return_inverse=True)
     total = np.bincount(place, np.concatenate(totals), len(known)).astype(np.uint64)
@@ -195,27 +241,29 @@ def answer_shard(asked: pd.DataFrame) -> pd.DataFrame:
     key = key[new]
     trie = ContextTrie(known, total, (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.uint32), number)
     home = np.zeros(len(known), bool)
-    home[place[np.concatenate(first).astype(bool)]] = True
-    rows = [(int(b), trie.totals[p].tobytes(), trie.distinct[p].tobytes(), trie.code(o, f).tobytes(), 0, 0) for b, p, o, f in zip(asked.block, places, owners, followers)]
+    home[place[np.concatenate(first)]] = True
+    rows = [(int(b), packed(trie.totals[p]), packed(trie.distinct[p]), trie.code(o, f).tobytes(), 0, 0) for b, p, o, f in zip(asked.block, places, owners, followers)]
     rows[0] = (*rows[0][:4], int(total[home].sum()), int((home & (total > 0)).sum()))
     return pd.DataFrame(rows, columns=["block", "totals", "distinct", "codes", "tokens", "words"]).assign(shard=asked.shard.iloc[0])
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
-    """Score each text by a word-pair model of the rows that are not `held_out`.
+def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
+    """Score each text by a model of sequences of up to `order` words of the rows that are not `held_out`.
 
     `docs` has doc_id, text and held_out.  A text's words and its end are tokens.  A
-    token's probability is its discounted share among what followed the word before it,
-    plus its overall smoothed share, weighed by how many different words followed.
+    token's probability is its discounted share among what followed the words before it,
+    plus its probability after one word less, weighed by how many different words
+    followed; single tokens have half a count added.
 
-    Blocks of documents send their distinct word pairs to shards by the first word, those
-    of very frequent words spread by the second; a shard counts them over all blocks, keeps them in a compact trie and answers each
-    block's pairs from it, and the blocks add up their documents.  The number of shards
-    grows with the corpus.  Returns doc_id, held_out, n_tokens, n_known, train_tokens,
-    base_score (single tokens with half a count added) and score, both log10.
+    Blocks of documents send their distinct sequences to shards by context, those of very
+    frequent words spread by the next word; a shard counts them over all blocks, keeps
+    them in a compact trie and answers each block from it, and the blocks add up their
+    documents.  The number of shards grows with the corpus.  Returns doc_id, held_out,
+    n_tokens, n_known, train_tokens, base_score (of single tokens) and score, both log10.
 
     NULL texts count as empty and hold the end alone; a NULL held_out counts as false;
-    repeated rows count each; an empty table gives no rows; other columns are ignored.
+    repeated rows count each; an empty table gives no rows; other columns are ignored;
+    texts of any length are scored whole.
     """
     rows = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("text").cast("string").alias("text"))
     encode = lambda batches: (pa.RecordBatch.from_pandas(b, schema=schema) for b in encode_blocks(batches))
@@ -227,33 +275,47 @@ def score_documents(docs: DataFrame) -> DataFrame:
     tokens = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     frequent = np.array([r.word for r in often.where(F.col("n") >= FREQUENT * tokens).collect()], np.int64).view(np.uint64)
 
-    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                yield pd.DataFrame(Pairs(row, shards, frequent).asked(row.block, shards))
+    def answers(level: int) -> DataFrame:
+        def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for row in frame.itertuples():
+                    yield pd.DataFrame(Grams(row, frequent, level).asked(row.block, shards))
+
+        asked = blocks.drop("doc_ids", "often").mapInPandas(ask, "shard int, block long, contexts binary, totals binary, first binary, per_context binary, followers binary, counts binary")
+        found = asked.groupBy("shard").applyInPandas(answer_shard, "block long, totals binary, distinct binary, codes binary, tokens long, words long, shard int")
+        return materialize(found.withColumn("level", F.lit(level)), "trie-answers")
 
-    asked = blocks.drop("doc_ids", "often").mapInPandas(ask, "shard int, block long, contexts binary, totals binary, first binary, per_context binary, followers binary, counts binary")
-    answers = materialize(asked.groupBy("shard").applyInPandas(answer_shard, "block long, totals binary, distinct binary, codes binary, tokens long, words long, shard int"), "pair-answers")
-    n_train, n_words = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    levels = [answers(level) for level in range(2, order + 1)]
+    n_train, n_words = levels[0].agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
     def score(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        row, found = block.iloc[0], found.sort_values("shard")
-        pairs = Pairs(row, shards, frequent)
-        join = lambda column, kind: np.frombuffer(b"".join(found[column]), kind)
-        count, distinct = np.zeros(len(pairs.words)), np.bincount(pairs.word, join("distinct", np.uint32), len(pairs.words))
-        count[pairs.word] = join("totals", np.uint64)
-        single = (count + 0.5) / (n_train + 0.5 * (n_words + 1))
-        code = join("codes", np.uint8).astype(float)
-        rest = np.where(count > 0, DISCOUNT * distinct / np.maximum(count, 1), 1.0)
-        likely = np.empty(len(code))
-        likely[pairs.order] = np.log10(np.where(code > 0, 10 ** ((code - 255) / STEPS), 0) + rest[pairs.context] * single[pairs.follower])
+        row, found = block.iloc[0], found.sort_values(["level", "shard"])
+        for level, answer in found.groupby("level"):
+            grams = Grams(row, frequent, level)
+            join = lambda column, kind: np.concatenate([unpacked(value, kind) for value in answer[column]])
+            size = int(grams.entry.max()) + 1
+            count, distinct = np.zeros(size), np.bincount(grams.entry, join("distinct", np.uint32), size)
+            count[grams.entry] = join("totals", np.uint64)
+            if level == 2:
+                # Every word is followed by another or an end, so contexts of one word tell its count.
+                word = np.zeros(len(grams.words))
+                word[grams.context_words] = count
+                single = (word + 0.5) / (n_train + 0.5 * (n_words + 1))
+                known, base = (word > 0)[grams.tokens], single[grams.tokens]
+                likely = base
+            code = np.empty(len(grams.order))
+            code[grams.order] = join("codes", np.uint8)
+            share = np.where(code > 0, 10 ** ((code - 255) / STEPS), 0)
+            rest = np.where(count > 0, DISCOUNT * distinct / np.maximum(count, 1), 1.0)
+            likely = share[grams.gram_of] + rest[grams.context_of] * likely
         starts = np.append(0, np.cumsum(row.lengths)[:-1]).astype(np.int64)
         add = lambda values: np.add.reduceat(values, starts)
-        return pd.DataFrame({"doc_id": row.doc_ids, "held_out": row.held_out, "n_tokens": row.lengths, "n_known": add((count > 0)[pairs.tokens].astype(np.int64)), "train_tokens": n_train,
-                             "base_score": add(np.log10(single)[pairs.tokens]), "score": add(likely[pairs.pair_of])})
+        return pd.DataFrame({"doc_id": row.doc_ids, "held_out": row.held_out, "n_tokens": row.lengths, "n_known": add(known.astype(np.int64)), "train_tokens": n_train,
+                             "base_score": add(np.log10(base)), "score": add(np.log10(likely))})
 
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.drop("often").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, result)
+    every = reduce(DataFrame.union, levels)
+    return blocks.drop("often").groupBy("block").cogroup(every.groupBy("block")).applyInPandas(score, result)
 
 
 def scored_documents(spark, sf_dir: str) -> DataFrame:
