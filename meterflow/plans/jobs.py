@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import null_safe_equal
-from meterflow.operators import audit, cleanse, fingerprints, histories, incremental, parse, quality, report, series, unusual
+from meterflow.operators import audit, cleanse, fingerprints, histories, incremental, parse, quality, report, runs, series, unusual
 from meterflow.plans.workspace import Warehouse, fresh_path
 from meterflow.schemas import FACT_COLUMNS, FACT_KEY, PROPERTY_COLUMNS, PROPERTY_KEY, PROPERTY_VALUE_LIMIT, READING_COLUMNS
-from meterflow.sources import register, tables
-from meterflow.sources.tables import RESPONSE_DDL
+from meterflow.sources import landing, register, tables
+from meterflow.sources.http import RetryPolicy, Transport, with_urls
 
 log = logging.getLogger(__name__)
 
@@ -139,16 +139,27 @@ def weekly_load(spark: SparkSession, responses: DataFrame, runs: DataFrame, ware
     return tables.read_fact(spark, warehouse.fact_table)
 
 
-def resume_runs(spark: SparkSession, answers: DataFrame, resuming: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Land the `answers` to stopped runs' open requests, append their new readings and record the `resuming` runs.
-
-    `resuming` has the load runs' columns; each row's resumesRunId names the stopped
-    run.  Returns the appended rows.  A rerun lands, appends and records nothing.
+def resume_runs(
+    spark: SparkSession,
+    owed: DataFrame,
+    resuming: DataFrame,
+    warehouse: Warehouse,
+    transport: Transport | None = None,
+    policy: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """Fetch what stopped runs still owe, append the new readings and record the `resuming` runs.
+
+    `owed` are the open requests of the stopped runs (`runs.stopped_run_backlog`) with
+    what the transport needs.  `resuming` has the load runs' columns; each row's
+    resumesRunId names the stopped run in whose place it sends them.  Answers land in the
+    warehouse's folder as they come.  Returns the appended rows.  If the job breaks off,
+    run it again: it sends only requests without an answer, and appends and records
+    nothing twice.
     """
-    landed = answers.dropDuplicates(["responseId"])
-    tables.create_table(spark, warehouse.landed_table, RESPONSE_DDL, ["runId"])
-    _append_missing(landed, warehouse.landed_table, ["responseId"])
-    new = append_new(spark, parse.readings(landed), warehouse)
+    instead = resuming.select(F.col("runId").alias("_resuming"), F.col("resumesRunId").alias("runId"))
+    requests = owed.join(instead, "runId").drop("runId").withColumnRenamed("_resuming", "runId")
+    answers = landing.fetch_open(requests, warehouse.path("answers"), transport, policy)
+    new = append_new(spark, parse.readings(answers), warehouse)
     _append_missing(resuming, warehouse.load_runs_table, ["runId"])
     return new
 
@@ -309,11 +320,11 @@ def publish_dir(spark: SparkSession) -> str:
 def backfill_missing_days(
     spark: SparkSession,
     element_readings: DataFrame,
-    transport,
+    transport: Transport | None,
     out_dir: str,
     base_url: str,
     max_rounds: int = 3,
-    policy=None,
+    policy: RetryPolicy = RetryPolicy(),
     prepare=None,
 ) -> DataFrame:
     """Re-request missing days round after round until all arrive or rounds run out.
@@ -325,12 +336,8 @@ def backfill_missing_days(
     originally missing day with `deliveredInRound` (NULL if it never arrived)
     and the delivered `Value`.
     """
-    from meterflow.operators import runs as run_views
-    from meterflow.sources import http, landing
-
-    policy = policy or http.RetryPolicy()
     wanted = ["runId", "propertyCode", "locationName", "EnergyType", "missingDate"]
-    missing = run_views.missing_days(element_readings).checkpoint()
+    missing = runs.missing_days(element_readings).checkpoint()
     remaining = missing
     found = None
     for round_no in range(1, max_rounds + 1):
@@ -341,7 +348,7 @@ def backfill_missing_days(
         )
         if prepare is not None:
             requests = prepare(requests)
-        landed = landing.fetch_open(http.with_urls(requests, base_url), f"{out_dir}/round={round_no}", transport, policy)
+        landed = landing.fetch_open(with_urls(requests, base_url), f"{out_dir}/round={round_no}", transport, policy)
         got = (
             parse.element_readings(landed)
             .select(

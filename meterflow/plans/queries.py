@@ -166,18 +166,6 @@ def restart_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.stopped_run_backlog(codes, load_runs(spark, tables_dir), fetch_responses(spark, tables_dir))
 
 
-def resume_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer the open requests of stopped runs and append their new readings.
-
-    What the resuming runs landed stands for the service's answers.
-    """
-    resuming = load_runs(spark, tables_dir).where("resumesRunId IS NOT NULL")
-    owed = restart_stopped_run(spark, tables_dir).select(F.col("runId").alias("resumesRunId"), "propertyCode", "reportingGroup")
-    answers = fetch_responses(spark, tables_dir).join(resuming.select("runId", "resumesRunId"), "runId")
-    answers = answers.join(owed, ["resumesRunId", "propertyCode", "reportingGroup"], "left_semi").select(*RESPONSE_COLUMNS)
-    return jobs.resume_runs(spark, answers, resuming, _seeded(spark, tables_dir))
-
-
 # ---------------------------------------------------------------- responses
 
 

@@ -61,10 +61,6 @@ class Warehouse:
     def load_runs_table(self) -> str:
         return f"{self.database}.load_runs"
 
-    @property
-    def landed_table(self) -> str:
-        return f"{self.database}.landed_responses"
-
     @property
     def fingerprints_table(self) -> str:
         return f"{self.database}.day_fingerprints"

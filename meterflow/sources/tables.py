@@ -23,7 +23,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.schemas import FACT_COLUMNS, PROPERTY_COLUMNS, PROPERTY_KEY, PROPERTY_VALUE_LIMIT, RESPONSE_SCHEMA
+from meterflow.schemas import FACT_COLUMNS, PROPERTY_COLUMNS, PROPERTY_KEY, PROPERTY_VALUE_LIMIT
 
 PROPERTY_DDL = ", ".join(f"{c} STRING" for c in PROPERTY_COLUMNS)
 
@@ -37,7 +37,6 @@ REJECTED_RESPONSES_DDL = (
 )
 REJECTED_RECORDS_DDL = "responseId BIGINT, position INT, reason STRING, runId BIGINT"
 QUARANTINE_DDL = "locationName STRING, propertyCode STRING, propertyName STRING, reason STRING"
-RESPONSE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RESPONSE_SCHEMA)
 LOAD_RUNS_DDL = (
     "runId BIGINT, asOf DATE, lookbackDays INT, groups ARRAY<STRING>, startedAt TIMESTAMP, "
     "endedAt TIMESTAMP, state STRING, resumesRunId BIGINT"

@@ -8,7 +8,7 @@ from meterflow.operators import audit, quality, report, runs
 from meterflow.plans import jobs
 from meterflow.plans.workspace import new_warehouse
 from meterflow.schemas import READING_SCHEMA, RESPONSE_SCHEMA
-from meterflow.sources import register, tables
+from meterflow.sources import landing, register, tables
 
 DAY = dt.date(2024, 2, 1)
 
@@ -79,14 +79,22 @@ def test_backfill_takes_the_first_round_and_appends_once(spark):
     assert tables.read_fact(spark, wh.fact_table).count() == 2
 
 
-def test_resuming_lands_appends_and_records_once(spark):
+class OneAnswer:
+    """Made-up service that gives every request the same reading."""
+
+    def __call__(self, request, attempt):
+        return 200, f'[{{"timestamp": "{DAY}", "reportingGroup": "Heat", "locationName": "{request["propertyCode"]}", "value": 6}}]', None
+
+
+def test_resuming_fetches_appends_and_records_once(spark):
     wh = new_warehouse(spark)
-    answers = spark.createDataFrame([_answer(1, 8, 6), _answer(1, 8, 6)], RESPONSE_SCHEMA)
+    owed = spark.createDataFrame([(7, "a", "Heat", DAY, day(6)), (7, "b", "Heat", DAY, day(6)), (5, "c", "Heat", DAY, day(6))], "runId long, propertyCode string, reportingGroup string, startDate date, endDate date")
     resuming = spark.createDataFrame([(8, DAY, 14, ["Heat"], dt.datetime(2024, 3, 1), None, "finished", 7)], tables.LOAD_RUNS_DDL)
-    assert [r.Value for r in jobs.resume_runs(spark, answers, resuming, wh).collect()] == [6.0]
-    assert jobs.resume_runs(spark, answers, resuming, wh).count() == 0
+    run = lambda: sorted((r.propertyCode, r.Value) for r in jobs.resume_runs(spark, owed, resuming, wh, OneAnswer()).collect())
+    assert run() == [("a", 6.0), ("b", 6.0)]
+    assert run() == []
     assert [(r.runId, r.resumesRunId) for r in spark.table(wh.load_runs_table).collect()] == [(8, 7)]
-    assert spark.table(wh.landed_table).count() == 1
+    assert sorted((r.runId, r.propertyCode) for r in landing.landed_answers(spark, wh.path("answers")).collect()) == [(8, "a"), (8, "b")]
 
 
 def test_failed_overwrite_keeps_the_old_rows(spark):
