@@ -247,7 +247,7 @@ def answer_shard(asked: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["block", "totals", "distinct", "codes", "tokens", "words"]).assign(shard=asked.shard.iloc[0])
 
 
-def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
     """Score each text by a model of sequences of up to `order` words of the rows that are not `held_out`.
 
     `docs` has doc_id, text and held_out.  A text's words and its end are tokens.  A
@@ -258,7 +258,8 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     Blocks of documents send their distinct sequences to shards by context, those of very
     frequent words spread by the next word; a shard counts them over all blocks, keeps
     them in a compact trie and answers each block from it, and the blocks add up their
-    documents.  The number of shards grows with the corpus.  Returns doc_id, held_out,
+    documents.  The number of shards grows with the corpus, and what is sent with the
+    order: a third word more than doubles it.  Returns doc_id, held_out,
     n_tokens, n_known, train_tokens, base_score (of single tokens) and score, both log10.
 
     NULL texts count as empty and hold the end alone; a NULL held_out counts as false;

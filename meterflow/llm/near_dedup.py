@@ -179,7 +179,9 @@ def outsiders(keyed: DataFrame, key: str) -> DataFrame:
     """The rows of `keyed` outside their key's largest group (`root`): of two texts of a key in different groups, one is here."""
     sizes = keyed.groupBy(key, "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy(key).agg(F.max(F.struct("n", "root")).root.alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    return keyed.join(main.select(key, "main"), key).where("root <> main").drop("main")
+    # A table of its own, so that it can go to the rows, or Spark can split those of a frequent key.
+    main = materialize(main.select(key, "main"), "main-groups")
+    return keyed.join(main, key).where("root <> main").drop("main")
 
 
 def rare_pairs(texts: DataFrame, least: float) -> DataFrame:
@@ -191,10 +193,12 @@ def rare_pairs(texts: DataFrame, least: float) -> DataFrame:
     no similar pair is missed, while texts that share only a common passage do not meet.
     """
     shingles = materialize(texts.select("text_id", "root", F.explode(numbered_shingles("text")).alias("shingle")), "shingles")
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    # A table of its own, so that Spark can split the rows of a frequent shingle in the join.
+    counts = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shingle-counts")
     own = Window.partitionBy("text_id")
     place = F.row_number().over(own.orderBy("texts", "shingle")) - 1
-    placed = shingles.join(counts, "shingle").select("text_id", "root", "shingle", "texts", place.alias("place"), F.count("*").over(own).alias("size"))
+    counted = shingles.join(counts, "shingle", "left").withColumn("texts", F.coalesce("texts", F.lit(1)))
+    placed = counted.select("text_id", "root", "shingle", "texts", place.alias("place"), F.count("*").over(own).alias("size"))
     rare = placed.where((F.col("place") <= (1 - least) * F.col("size") + 1e-6) & (F.col("texts") > 1))
     rare = materialize(rare.select("shingle", "text_id", "root", "size", (F.col("size") - F.col("place")).alias("rest")), "rare-shingles")
     one, other = outsiders(rare, "shingle").alias("one"), rare.alias("other")
