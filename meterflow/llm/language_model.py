@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.memory import release_memory
 from meterflow.llm.storage import materialize
 
 #: Tokens after which a task begins its next block of documents.
@@ -244,6 +245,7 @@ def answer_shard(asked: pd.DataFrame) -> pd.DataFrame:
     home[place[np.concatenate(first)]] = True
     rows = [(int(b), packed(trie.totals[p]), packed(trie.distinct[p]), trie.code(o, f).tobytes(), 0, 0) for b, p, o, f in zip(asked.block, places, owners, followers)]
     rows[0] = (*rows[0][:4], int(total[home].sum()), int((home & (total > 0)).sum()))
+    release_memory()
     return pd.DataFrame(rows, columns=["block", "totals", "distinct", "codes", "tokens", "words"]).assign(shard=asked.shard.iloc[0])
 
 
@@ -270,7 +272,7 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
     encode = lambda batches: (pa.RecordBatch.from_pandas(b, schema=schema) for b in encode_blocks(batches))
     schema = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("words", "tokens")), ("often", pa.map_(pa.int64(), pa.int64())), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
     blocks = materialize(rows.mapInArrow(encode, "block long, words binary, tokens binary, often map<long, long>, doc_ids array<long>, lengths array<long>, held_out array<boolean>"), "token-blocks")
-    shards = blocks.count() // 2 + 1
+    shards = blocks.count() + 1
     # Few words make up so much of the corpus, whatever its size.
     often = blocks.select(F.explode("often").alias("word", "n")).groupBy("word").agg(F.sum("n").alias("n"))
     tokens = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
@@ -281,6 +283,7 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
             for frame in frames:
                 for row in frame.itertuples():
                     yield pd.DataFrame(Grams(row, frequent, level).asked(row.block, shards))
+                    release_memory()
 
         asked = blocks.drop("doc_ids", "often").mapInPandas(ask, "shard int, block long, contexts binary, totals binary, first binary, per_context binary, followers binary, counts binary")
         found = asked.groupBy("shard").applyInPandas(answer_shard, "block long, totals binary, distinct binary, codes binary, tokens long, words long, shard int")
@@ -309,6 +312,8 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
             share = np.where(code > 0, 10 ** ((code - 255) / STEPS), 0)
             rest = np.where(count > 0, DISCOUNT * distinct / np.maximum(count, 1), 1.0)
             likely = share[grams.gram_of] + rest[grams.context_of] * likely
+            del grams
+            release_memory()
         starts = np.append(0, np.cumsum(row.lengths)[:-1]).astype(np.int64)
         add = lambda values: np.add.reduceat(values, starts)
         return pd.DataFrame({"doc_id": row.doc_ids, "held_out": row.held_out, "n_tokens": row.lengths, "n_known": add(known.astype(np.int64)), "train_tokens": n_train,
