@@ -34,6 +34,9 @@ DEFAULT_RUN = 202611291
 FIRST_RUN = 202609061
 DEFAULT_BASE_URL = "https://metering.example/daily"
 
+# Chosen properties up to this many go to the readings; with more, Spark chooses the join.
+SENT_ROWS = 10_000
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -393,7 +396,7 @@ def first_n_properties(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
 
 def first_n_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     chosen = report.first_n(cleansed_register(spark, tables_dir), n)
-    return report.combined_report(chosen, stored_energy(spark, tables_dir), broadcast_dim=True)
+    return report.combined_report(chosen, stored_energy(spark, tables_dir), broadcast_dim=n <= SENT_ROWS)
 
 
 def measure_view(spark: SparkSession, tables_dir: str, measure: str = "Water") -> DataFrame:
