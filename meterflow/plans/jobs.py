@@ -73,9 +73,8 @@ def _append_missing(rows: DataFrame, table: str, key: list[str], run_id: int | N
     have = spark.table(tables.quote(table))
     if run_id is not None:
         have = have.where(F.col("runId") == F.lit(run_id))
-    have = have.select(*key)
-    fresh = rows.join(have, key, "left_anti").checkpoint()
-    tables.append_table(fresh, table)
+    # The rows written become part of the table only when all of them are there.
+    tables.append_table(rows.join(have.select(*key), key, "left_anti"), table)
 
 
 def append_new(
