@@ -94,7 +94,9 @@ def forecast_use(daily: DataFrame, last_day: dt.date) -> DataFrame:
     days = line.select("*", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, FORECAST_DAYS))).alias("recordedDate"))
     day = F.element_at("weekdays", F.weekday("recordedDate") + 1)
     fitted = day.n * F.col("level") + day.t * F.col("slope")
+    # Spark may divide before it looks at the condition, and a series of zeros lies on a line of zeros.
+    ratio = F.try_divide(day.y, fitted)
     # A day of the week that lies beyond these bounds has too few values to go by.
-    scale = F.when((fitted > 0) & (day.y / fitted).between(0.25, 4), day.y / fitted).otherwise(1.0)
+    scale = F.when((fitted > 0) & ratio.between(0.25, 4), ratio).otherwise(1.0)
     expected = (F.col("level") + F.col("slope") * F.datediff("recordedDate", end)) * scale
     return days.select(*SERIES_KEY, "recordedDate", F.round(F.greatest(F.lit(0.0), expected), 2).alias("forecast"))

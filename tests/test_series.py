@@ -97,3 +97,9 @@ def test_forecast_ignores_later_rows_and_needs_little_history(spark):
     assert found == forecast(rows + [("1", "a", day(60 + n), "Heat", draw.random() * 999) for n in range(20)])
     assert {(r[0], r[4]) for r in found if r[0] != "1"} == {("2", 5.0), ("3", 7.0)} and len(found) == 3 * 14
     assert all(abs(r[4] - (100 + (r[3] - FIRST).days + 20 * (r[3].weekday() > 4))) < 6 for r in found if r[0] == "1")
+
+
+def test_a_series_of_zeros_is_forecast_as_zero(spark):
+    rows = [("1", "a", day(n), "Heat", 0.0) for n in range(40)] + [("2", "a", day(3), "Heat", 0.0)]
+    found = series.forecast_use(queries.unusual.daily_values(spark.createDataFrame(rows, READING_SCHEMA)), day(39)).collect()
+    assert len(found) == 2 * 14 and {r.forecast for r in found} == {0.0}
