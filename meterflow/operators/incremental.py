@@ -6,10 +6,10 @@ columns, NULL equal to NULL and values compared as exact doubles; a revised
 value for a stored day is therefore new.  With `keys`, only readings whose key
 the fact lacks are new, so stored values win over revisions.
 
-The fact is large and one run's readings are small, so the stored side is never
+The fact is large and one run's readings are few, so the stored side is never
 shuffled whole: it is cut to the incoming date range (partition pruning on the
-date-partitioned fact) and semi-joined with the distinct incoming rows; Spark
-chooses the join by their size.
+date-partitioned fact).  Rows are dealt to tasks by day, in shares of the
+properties, which serves both the comparison and the write to the fact.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import null_safe_equal
-from meterflow.schemas import FACT_KEY, READING_COLUMNS
+from meterflow.schemas import FACT_KEY, PROPERTY_KEY, READING_COLUMNS
+
+# Parts of a day that different tasks can work on.
+DAY_SHARES = 16
 
 
 class ConflictingReadingsError(ValueError):
@@ -32,59 +35,56 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.select(*READING_COLUMNS).distinct()
 
 
-def stored_candidates(
-    stored: DataFrame,
-    incoming: DataFrame,
-    columns: Sequence[str],
-) -> DataFrame:
-    """Stored rows that equal some incoming row on `columns` (NULL equal to NULL).
+def dealt_by_day(rows: DataFrame) -> DataFrame:
+    """The rows, spread over the tasks by day and by `share`, a number that follows from the property.
 
-    `incoming` should be materialised: its date range is read to prune
-    the fact to the incoming days.
+    Grouping by `share` and the fact's key needs no other shuffle, and each task then
+    holds few days, so that a table partitioned by day gets few files.
+    """
+    share = F.pmod(F.xxhash64(*PROPERTY_KEY), F.lit(DAY_SHARES))
+    return rows.withColumn("share", share).repartition("recordedDate", "share")
+
+
+def stored_on_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored rows from the first to the last incoming day, and those without a day if some incoming row has none.
+
+    `incoming` should be materialised: its date range is read to prune the fact.
     """
     stats = incoming.agg(
-        F.count(F.lit(1)).alias("n"),
         F.min("recordedDate").alias("lo"),
         F.max("recordedDate").alias("hi"),
         F.count_if(F.col("recordedDate").isNull()).alias("nulls"),
     ).first()
     day = F.col("recordedDate")
-    if stats["n"] == 0:
-        return stored.where(F.lit(False))
     in_range = day.between(F.lit(stats["lo"]), F.lit(stats["hi"])) if stats["lo"] is not None else F.lit(False)
-    if stats["nulls"]:
-        in_range = in_range | day.isNull()
-    probe = incoming.select(*columns).distinct()
-    return (
-        stored.where(in_range)
-        .alias("s")
-        .join(probe.alias("i"), null_safe_equal("s", "i", columns), "left_semi")
-    )
+    return stored.where(in_range | day.isNull() if stats["nulls"] else in_range)
 
 
 def new_rows(
     incoming: DataFrame,
     stored: DataFrame,
     keys: Sequence[str] | None = None,
+    materialised: bool = False,
 ) -> DataFrame:
     """Distinct incoming readings the stored fact does not hold yet.
 
     Without `keys` a row is new when it equals no stored row in all five
     columns.  With `keys` it is new when no stored row has its key; if two new
     rows then share a key with different values, ConflictingReadingsError names
-    one such key.  The incoming rows are checkpointed once, so the result is
-    fixed even if the fact is written to afterwards.
+    one such key.  The incoming rows are checkpointed once, unless `materialised`
+    tells that they are read from a table or a checkpoint already.
     """
-    inc = distinct_readings(incoming).checkpoint()
-    match_on = list(keys) if keys else list(READING_COLUMNS)
-    cand = stored_candidates(stored.select(*READING_COLUMNS), inc, match_on)
-    out = inc.alias("i").join(cand.alias("s"), null_safe_equal("i", "s", match_on), "left_anti")
-    if keys:
-        out = out.checkpoint()
-        clash = out.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-        if clash:
-            key = {k: clash[0][k] for k in keys}
-            raise ConflictingReadingsError(f"incoming rows disagree on the value of key {key}")
+    inc = incoming.select(*READING_COLUMNS) if materialised and not keys else distinct_readings(incoming).checkpoint()
+    held = stored_on_days(stored.select(*READING_COLUMNS), inc)
+    if not keys:
+        both = inc.withColumn("held", F.lit(False)).unionAll(held.withColumn("held", F.lit(True)))
+        found = dealt_by_day(both).groupBy(*READING_COLUMNS, "share").agg(F.max("held").alias("held"))
+        return found.where(~F.col("held")).select(*READING_COLUMNS)
+    out = inc.alias("i").join(held.alias("s"), null_safe_equal("i", "s", keys), "left_anti").checkpoint()
+    clash = out.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    if clash:
+        key = {k: clash[0][k] for k in keys}
+        raise ConflictingReadingsError(f"incoming rows disagree on the value of key {key}")
     return out.select(*READING_COLUMNS)
 
 

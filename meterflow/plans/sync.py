@@ -56,7 +56,7 @@ def sync_days(spark: SparkSession, fact: str, copy: str, store: str) -> DataFram
     replaced = changed.checkpoint()
     days = [(r["recordedDate"], r["rowsAfter"]) for r in replaced.collect()]
     if arriving := [day for day, after in days if after]:
-        tables.replace_partitions(tables.read_fact(spark, fact).where(on_days(arriving)), copy)
+        tables.replace_partitions(tables.read_fact(spark, fact).where(on_days(arriving)), copy, dealt=True)
     for day in [day for day, after in days if not after]:
         tables.empty_partition(spark, copy, "recordedDate", day)
     return replaced
