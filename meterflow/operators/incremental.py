@@ -95,14 +95,14 @@ def latest_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
     reading holds, the value of the latest answer wins (latest fetchedAt, then
     larger responseId, then the last element).  Other keys keep the greatest
     non-NULL stored value.  Both inputs are unioned and reduced in one
-    aggregation, so there is a single shuffle and no join.
+    aggregation, so there is a single shuffle and no join, and the result is dealt by day.
     """
     order = F.struct("fetchedAt", "responseId", "position")
     fresh = readings.select(*FACT_KEY, "Value", F.lit(True).alias("isReading"), order.alias("ord"))
     old = stored.select(
         *FACT_KEY, "Value", F.lit(False).alias("isReading"), F.lit(None).cast(fresh.schema["ord"].dataType).alias("ord")
     )
-    merged = fresh.unionByName(old).groupBy(*FACT_KEY).agg(
+    merged = dealt_by_day(fresh.unionByName(old)).groupBy(*FACT_KEY, "share").agg(
         F.max("isReading").alias("hasReading"),
         F.max_by(F.struct("Value"), "ord").alias("latest"),
         F.max(F.when(~F.col("isReading"), F.col("Value"))).alias("storedMax"),
