@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.operators.incremental import dealt_by_day
 from meterflow.schemas import FACT_KEY, SERIES_KEY
 
 # Days that a forecast covers, days of history that it learns from, and values that show a trend.
@@ -55,10 +56,12 @@ def reading_versions(element_readings: DataFrame) -> DataFrame:
 
     `element_readings` carry fetchedAt, responseId and position.  Deliveries of one day
     are ordered by fetchedAt, then responseId; of a response that holds a day twice, the
-    last element counts.  The newest version has no end.
+    last element counts.  The newest version has no end.  The result is dealt by day.
     """
-    deliveries = element_readings.groupBy(*FACT_KEY, "fetchedAt", "responseId").agg(F.max_by(F.struct("Value"), "position").Value.alias("Value"))
-    order = Window.partitionBy(*FACT_KEY).orderBy("fetchedAt", "responseId")
+    day = [*FACT_KEY, "share"]
+    dealt = dealt_by_day(element_readings.select(*FACT_KEY, "fetchedAt", "responseId", "position", "Value"))
+    deliveries = dealt.groupBy(*day, "fetchedAt", "responseId").agg(F.max_by(F.struct("Value"), "position").Value.alias("Value"))
+    order = Window.partitionBy(*day).orderBy("fetchedAt", "responseId")
     first = F.row_number().over(order) == 1
     changed = deliveries.select("*", (first | ~F.col("Value").eqNullSafe(F.lag("Value").over(order))).alias("changed")).where("changed")
     return changed.select(

@@ -33,3 +33,12 @@ def test_new_rows_are_dealt_by_day_once(stored):
         expected = {tuple(r) for r in incoming.collect()} - {tuple(r) for r in stored.collect()}
         assert sorted(map(repr, map(tuple, new.collect()))) == sorted(map(repr, expected))
 
+
+def test_latest_readings_are_dealt_by_day_once(stored):
+    found = shuffles(incremental.latest_readings(delivered(stored), stored))
+    assert len(found) == 1 and "hashpartitioning(recordedDate" in found[0]
+
+
+def test_versions_are_dealt_by_day_once(stored):
+    found = shuffles(series.reading_versions(delivered(stored)))
+    assert len(found) == 1 and "hashpartitioning(recordedDate" in found[0]
