@@ -9,8 +9,8 @@ from meterflow.functions.columns import (
     reading_date,
     reading_value,
     split_pattern,
+    value_is_absent,
     value_is_number,
-    value_is_readable,
 )
 
 __all__ = [
@@ -22,6 +22,6 @@ __all__ = [
     "reading_date",
     "reading_value",
     "split_pattern",
+    "value_is_absent",
     "value_is_number",
-    "value_is_readable",
 ]
