@@ -88,6 +88,20 @@ def new_rows(
     return out.select(*READING_COLUMNS)
 
 
+def lacking_days(answers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Readings of `answers` whose key the stored fact lacks, one per key, with their `round`.
+
+    The earliest round that has a key counts, and within it the last answer and its last
+    element.  `answers` should be materialised (see `stored_on_days`).  The result is dealt by day.
+    """
+    order = F.struct(-F.col("round"), "responseId", "position")
+    fresh = answers.select(*FACT_KEY, F.struct("Value", "round").alias("found"), order.alias("ord"))
+    held = stored_on_days(stored.select(*FACT_KEY), answers)
+    both = fresh.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)), allowMissingColumns=True)
+    days = dealt_by_day(both).groupBy(*FACT_KEY, "share").agg(F.max("held").alias("held"), F.max_by("found", "ord").alias("found"))
+    return days.where(~F.col("held")).select(*FACT_KEY, "found.*")
+
+
 def latest_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Merge readings into the fact keyed by code, location, day and energy type.
 

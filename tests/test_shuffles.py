@@ -42,3 +42,12 @@ def test_latest_readings_are_dealt_by_day_once(stored):
 def test_versions_are_dealt_by_day_once(stored):
     found = shuffles(series.reading_versions(delivered(stored)))
     assert len(found) == 1 and "hashpartitioning(recordedDate" in found[0]
+
+
+def test_lacking_days_are_dealt_by_day_once(stored):
+    answers = delivered(stored).withColumn("propertyCode", F.concat("propertyCode", F.lit("b"))).unionByName(delivered(stored)).withColumn("round", F.lit(1))
+    new = incremental.lacking_days(answers, stored)
+    found = shuffles(new)
+    assert len(found) == 1 and "hashpartitioning(recordedDate" in found[0]
+    keys = {(r.propertyCode, r.recordedDate) for r in answers.collect() if r.propertyCode.endswith("b")}
+    assert new.count() == len(keys) and {(r.propertyCode, r.recordedDate) for r in new.collect()} == keys
